@@ -9,12 +9,15 @@ write them under a fresh folder in the application's checkpoint directory
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import events as ev
 from roadlens.operators import incidents as inc
+from roadlens.operators import lookups as lk
+from roadlens.operators import telemetry as tm
 from roadlens.session import new_run_folder
 from roadlens.sources import csv_io
 from roadlens.sources import tables as tb
@@ -128,3 +131,94 @@ def congestion_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_peak_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.daily_peak_anomalies(inc.report_temporal(incidents(spark, tables_dir)))
+
+
+# -- load-test telemetry -----------------------------------------------------
+
+def hit_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tm.hit_rate_summary(tb.access_log(spark, tables_dir))
+
+
+def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tm.latency_summary(tb.access_log(spark, tables_dir))
+
+
+def metrics_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics document, also written as one JSON line for the index."""
+    doc = tm.metrics_document(tb.access_log(spark, tables_dir), datetime.now(timezone.utc))
+    path = f"{new_run_folder(spark, 'metrics_document')}/metrics_json"
+    doc.select(F.to_json(F.struct(
+        "hits", "misses", "total_time", "hit_rate",
+        F.date_format("loaded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("@timestamp"))).alias("value")
+    ).coalesce(1).write.mode("errorifexists").text(path)
+    return spark.read.schema("value STRING").text(path).select(
+        F.from_json("value", "hits BIGINT, misses BIGINT, total_time DOUBLE, hit_rate DOUBLE").alias("d"),
+        F.to_timestamp(F.get_json_object("value", "$['@timestamp']")).alias("loaded_at"),
+    ).select("d.*", "loaded_at")
+
+
+def run_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tm.run_throughput(tb.access_log(spark, tables_dir))
+
+
+def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tm.hot_keys(tb.access_log(spark, tables_dir))
+
+
+def backend_latency_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tm.backend_latency_comparison(tb.access_log(spark, tables_dir))
+
+
+def burst_vs_normal_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tm.burst_vs_normal_latency(tb.access_log(spark, tables_dir))
+
+
+def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tm.latency_percentiles(tb.access_log(spark, tables_dir))
+
+
+def running_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tm.running_metrics(tb.access_log(spark, tables_dir))
+
+
+def run_log_from_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkpoint rows per run, also written as one CSV file per run."""
+    run_log = tm.run_log_from_access_log(tb.access_log(spark, tables_dir))
+    path = f"{new_run_folder(spark, 'run_log_from_access_log')}/run_logs"
+    tm.write_run_logs(run_log, path)
+    back = spark.read.option("header", "true").schema(
+        "clock STRING, seconds_elapsed DOUBLE, total_queries BIGINT, hit_rate DOUBLE, avg_latency_ms DOUBLE, "
+        "run STRING").csv(path)
+    return back.select("run", "clock", "seconds_elapsed", "total_queries", "hit_rate", "avg_latency_ms")
+
+
+# -- lookups -----------------------------------------------------------------
+
+def _operational_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = tb.access_log(spark, tables_dir)
+    return log.filter(F.col("workload") == F.lit(tm.OPERATIONAL)).select("run", "seq", "key", "ts", "outcome")
+
+
+def unexpired_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    served = lk.unexpired_lookup(_operational_reads(spark, tables_dir), tb.keyed_entries(spark, tables_dir))
+    return served.select("run", "seq", "key", "ts", "value", "written_at")
+
+
+def tiered_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    served = lk.unexpired_lookup(_operational_reads(spark, tables_dir), tb.keyed_entries(spark, tables_dir))
+    return lk.tiered_lookup(served, stored_events(spark, tables_dir))
+
+
+def ttl_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    served = lk.unexpired_lookup(_operational_reads(spark, tables_dir), tb.keyed_entries(spark, tables_dir))
+    return lk.ttl_hit_rate(served)
+
+
+def published_report_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lk.published_report_state(tb.keyed_entries(spark, tables_dir))
+
+
+def report_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    log = tb.access_log(spark, tables_dir)
+    requests = log.filter(F.col("workload") == F.lit(tm.ANALYTICAL))
+    return lk.report_lookup(requests, tb.keyed_entries(spark, tables_dir))
