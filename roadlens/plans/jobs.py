@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import events as ev
+from roadlens.operators import feed as fd
 from roadlens.operators import incidents as inc
+from roadlens.operators import ingest as ig
 from roadlens.operators import lookups as lk
 from roadlens.operators import telemetry as tm
 from roadlens.session import new_run_folder
@@ -222,3 +224,96 @@ def report_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = tb.access_log(spark, tables_dir)
     requests = log.filter(F.col("workload") == F.lit(tm.ANALYTICAL))
     return lk.report_lookup(requests, tb.keyed_entries(spark, tables_dir))
+
+
+# -- feed capture and ingest ---------------------------------------------------
+
+def zone_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tb.zone_catalog(tb.read_table(spark, tables_dir, tb.ZONES))
+
+
+def capture_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.capture_log_scan(tb.read_table(spark, tables_dir, tb.CAPTURE_LOG))
+
+
+def attach_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    responses = capture_log_scan(spark, tables_dir)
+    return fd.attach_bodies(responses, tb.read_table(spark, tables_dir, tb.PAYLOADS))
+
+
+def feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.feed_scan(tb.read_table(spark, tables_dir, tb.PAYLOADS))
+
+
+def union_feed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.union_feed_items(attach_bodies(spark, tables_dir))
+
+
+def normalize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.normalize_events(fd.raw_items(attach_bodies(spark, tables_dir)))
+
+
+def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed events with their reason, also written to a quarantine table."""
+    rejected = fd.validate_events(normalize_events(spark, tables_dir))
+    path = f"{new_run_folder(spark, 'validate_events')}/quarantine"
+    rejected.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.feed_quality_report(attach_bodies(spark, tables_dir))
+
+
+def zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    zones = tb.read_table(spark, tables_dir, tb.ZONES)
+    return fd.zone_coverage(zones, attach_bodies(spark, tables_dir))
+
+
+def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    accepted = fd.accepted_events(normalize_events(spark, tables_dir))
+    admitted = ig.insert_if_absent(accepted, stored_events(spark, tables_dir))
+    return admitted.select(*[c for c in fd.NORMALIZED_COLUMNS if c != "event_uuid"])
+
+
+def ingest_feed(spark: SparkSession, event_table: str, quarantine: str, capture_log: DataFrame,
+                payloads: DataFrame) -> DataFrame:
+    """Append the new events of archived captures to the event table.
+
+    Rejected items go to ``quarantine`` with their reason before any id is
+    claimed. Returns the appended rows, read back from the table.
+    """
+    bodies = fd.attach_bodies(fd.capture_log_scan(capture_log), payloads)
+    normalized = fd.with_reject_reason(fd.normalize_events(fd.raw_items(bodies)))
+    normalized.filter(F.col("reason").isNotNull()).select(
+        "capture_id", "entry_seq", "item_pos", "source_id", "reason").write.mode("append").parquet(quarantine)
+    accepted = normalized.filter(F.col("reason").isNull()).drop("reason")
+    table = ig.read_event_table(spark, event_table)
+    after = ig.max_ingest_seq(table)
+    fresh = ig.assign_ingest_seq(ig.new_feed_events(accepted, table), after)
+    ig.write_event_table(fresh, event_table)
+    return ig.read_event_table(spark, event_table).filter(F.col("ingest_seq") > F.lit(after)).select(
+        *ig.TABLE_COLUMNS)
+
+
+def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start an event table from the stored observations, then ingest the captures."""
+    run = new_run_folder(spark, "feed_ingest")
+    event_table = f"{run}/event_table"
+    ig.write_event_table(stored_events(spark, tables_dir), event_table)
+    appended = ingest_feed(spark, event_table, f"{run}/quarantine",
+                           tb.read_table(spark, tables_dir, tb.CAPTURE_LOG),
+                           tb.read_table(spark, tables_dir, tb.PAYLOADS))
+    ingest_per_capture = appended.count()
+    log.info("feed ingest appended %d events to %s", ingest_per_capture, event_table)
+    return appended
+
+
+def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    capture_log = tb.read_table(spark, tables_dir, tb.CAPTURE_LOG)
+    payloads = tb.read_table(spark, tables_dir, tb.PAYLOADS)
+    stored = stored_events(spark, tables_dir)
+    bodies = fd.attach_bodies(fd.capture_log_scan(capture_log), payloads)
+    accepted = fd.accepted_events(fd.normalize_events(fd.raw_items(bodies)))
+    fresh = ig.new_feed_events(accepted, stored)
+    return ig.ingest_summary(capture_log, payloads, fresh, stored.count())
