@@ -19,6 +19,7 @@ from roadlens.operators import feed as fd
 from roadlens.operators import incidents as inc
 from roadlens.operators import ingest as ig
 from roadlens.operators import lookups as lk
+from roadlens.operators import runlogs as rl
 from roadlens.operators import telemetry as tm
 from roadlens.session import new_run_folder
 from roadlens.sources import csv_io
@@ -317,3 +318,17 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = fd.accepted_events(fd.normalize_events(fd.raw_items(bodies)))
     fresh = ig.new_feed_events(accepted, stored)
     return ig.ingest_summary(capture_log, payloads, fresh, stored.count())
+
+
+# -- run-log files -----------------------------------------------------------
+
+def run_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rl.run_log_scan(tb.read_table(spark, tables_dir, tb.RUN_LOG_LINES))
+
+
+def run_final_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rl.run_final_metrics(run_log_scan(spark, tables_dir))
+
+
+def latency_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rl.latency_chart_series(run_log_scan(spark, tables_dir))
