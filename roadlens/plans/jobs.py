@@ -20,6 +20,7 @@ from roadlens.operators import incidents as inc
 from roadlens.operators import ingest as ig
 from roadlens.operators import lookups as lk
 from roadlens.operators import runlogs as rl
+from roadlens.operators import spatial as sp
 from roadlens.operators import telemetry as tm
 from roadlens.session import new_run_folder
 from roadlens.sources import csv_io
@@ -332,3 +333,19 @@ def run_final_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latency_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.latency_chart_series(run_log_scan(spark, tables_dir))
+
+
+# -- spatial -----------------------------------------------------------------
+
+def within_radius(spark: SparkSession, tables_dir: str, radius_m: float = 500.0) -> DataFrame:
+    return sp.within_radius(zone_catalog(spark, tables_dir), stored_events(spark, tables_dir), radius_m)
+
+
+def zone_radius_report(spark: SparkSession, tables_dir: str, radius_m: float = 1000.0) -> DataFrame:
+    return sp.zone_radius_report(zone_catalog(spark, tables_dir), incidents(spark, tables_dir), radius_m)
+
+
+def incident_clusters(spark: SparkSession, tables_dir: str, distance_m: float = 300.0,
+                      min_size: int = 3) -> DataFrame:
+    found = inc.incidents_with_seq(stored_events(spark, tables_dir))
+    return sp.incident_clusters(found, distance_m, min_size)
