@@ -280,3 +280,16 @@ FROM (SELECT printf('%.2f', latitud)::DOUBLE + 0.0 AS cell_lat, printf('%.2f', l
       FROM ({INCIDENTS_SQL}) WHERE tipo_incidente = 'CONGESTION' GROUP BY 1, 2)
 QUALIFY rank <= 20
 """
+INCIDENT_REPORTS_SQL = f"""
+WITH i AS ({INCIDENTS_SQL}),
+r AS (
+  SELECT 'by_type' AS report, NULL::DATE AS fecha, NULL AS comuna, tipo_incidente AS tipo, {_COUNTED} AS total
+  FROM i GROUP BY tipo_incidente
+  UNION ALL
+  SELECT 'by_comuna', NULL::DATE, comuna, NULL, {_COUNTED} FROM i GROUP BY comuna
+  UNION ALL
+  SELECT 'temporal', fecha, comuna, tipo_incidente, {_COUNTED} FROM i GROUP BY fecha, comuna, tipo_incidente)
+SELECT report, fecha, comuna, tipo, total,
+  CAST(rank() OVER (PARTITION BY report ORDER BY total DESC) AS INTEGER) AS rank
+FROM r
+"""

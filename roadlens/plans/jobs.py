@@ -19,6 +19,7 @@ from roadlens.operators import feed as fd
 from roadlens.operators import incidents as inc
 from roadlens.operators import ingest as ig
 from roadlens.operators import lookups as lk
+from roadlens.operators import publish as pb
 from roadlens.operators import runlogs as rl
 from roadlens.operators import spatial as sp
 from roadlens.operators import telemetry as tm
@@ -349,3 +350,73 @@ def incident_clusters(spark: SparkSession, tables_dir: str, distance_m: float =
                       min_size: int = 3) -> DataFrame:
     found = inc.incidents_with_seq(stored_events(spark, tables_dir))
     return sp.incident_clusters(found, distance_m, min_size)
+
+
+# -- batch pipeline: reports, published entries, search export --------------
+
+INCIDENT_TEXT_DDL = ", ".join(f"{c} STRING" for c in inc.INCIDENT_COLUMNS)
+
+
+def _exported_incidents(spark: SparkSession, tables_dir: str, run: str) -> str:
+    path = f"{run}/incidents_csv"
+    export_incidents(stored_events(spark, tables_dir), path)
+    return path
+
+
+def store_reports(spark: SparkSession, incidents_csv: str, reports_root: str) -> dict[str, DataFrame]:
+    """Count the incident CSV into the three reports, write them, read them back."""
+    found = csv_io.read_csv(spark, incidents_csv, inc.INCIDENT_DDL)
+    pb.write_reports(pb.build_reports(found), reports_root)
+    return pb.read_reports(spark, reports_root)
+
+
+def incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "incident_reports")
+    reports = store_reports(spark, _exported_incidents(spark, tables_dir, run), f"{run}/reports")
+    return pb.ranked_reports(reports)
+
+
+def publish_stored_reports(spark: SparkSession, reports_root: str, store: str) -> DataFrame:
+    """Publish every stored, non-empty report; returns the entries written."""
+    values = pb.published_values(pb.read_reports(spark, reports_root))
+    pb.publish_reports(values, store, datetime.now(timezone.utc))
+    return spark.read.parquet(store).select("key", "value").join(values.select("key", "rows"), "key")
+
+
+def report_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "report_publish")
+    store_reports(spark, _exported_incidents(spark, tables_dir, run), f"{run}/reports")
+    return publish_stored_reports(spark, f"{run}/reports", f"{run}/keyed_entries")
+
+
+def export_search_documents(spark: SparkSession, incidents_csv: str, out: str) -> DataFrame:
+    """Write bulk files, the index mapping and rejected rows; return the documents."""
+    text = csv_io.read_csv(spark, incidents_csv, INCIDENT_TEXT_DDL)
+    docs, rejected = pb.search_documents(text, datetime.now(timezone.utc))
+    pb.write_bulk(docs, f"{out}/bulk")
+    pb.write_mapping(spark, f"{out}/mapping")
+    rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
+    return docs
+
+
+def search_bulk_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "search_bulk_export")
+    return export_search_documents(spark, _exported_incidents(spark, tables_dir, run), f"{run}/search")
+
+
+def incident_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch in one application: incidents are computed once (the
+    CSV export) and every later output reads that export."""
+    run = new_run_folder(spark, "incident_batch")
+    path = f"{run}/incidents_csv"
+    counts = export_incidents(stored_events(spark, tables_dir), path)
+    reports = store_reports(spark, path, f"{run}/reports")
+    outputs = [("incidents", counts["incidents"])]
+    outputs += [(f"report_{name}", df.count()) for name, df in reports.items()]
+    published = publish_stored_reports(spark, f"{run}/reports", f"{run}/keyed_entries")
+    outputs.append(("published_reports", published.count()))
+    docs = export_search_documents(spark, path, f"{run}/search")
+    n_docs = spark.read.text(f"{run}/search/bulk").count() // 2
+    outputs.append(("search_documents", n_docs))
+    log.info("incident batch %s: %s (documents prepared %d)", run, outputs, docs.count())
+    return spark.createDataFrame(outputs, "output STRING, rows BIGINT")
