@@ -37,18 +37,23 @@ def complete_events(stored: DataFrame) -> DataFrame:
                          & ~is_blank_or_null(F.col("type")))
 
 
-def incidents_with_seq(stored: DataFrame, cell_places: int = CELL_PLACES,
-                       coord_places: int = COORD_PLACES) -> DataFrame:
-    """Incidents plus the ``ingest_seq`` of the stored event each came from."""
-    keyed = complete_events(stored).select(
+CELL_KEY = ["tipo_incidente", "fecha", "_cell_lat", "_cell_lon"]
+
+
+def incident_keys(stored: DataFrame, cell_places: int = CELL_PLACES) -> DataFrame:
+    """Complete stored events with their dedup key columns (CELL_KEY) added."""
+    return complete_events(stored).select(
         "*",
         F.to_date("observed_at").alias("fecha"),
         incident_category(F.col("type")).alias("tipo_incidente"),
         positive_zero(round_exact(F.col("lat"), cell_places)).alias("_cell_lat"),
         positive_zero(round_exact(F.col("lon"), cell_places)).alias("_cell_lon"),
     )
-    first = first_per_key(keyed, ["tipo_incidente", "fecha", "_cell_lat", "_cell_lon"], ["ingest_seq"])
-    return first.select(
+
+
+def project_incidents(keyed: DataFrame, coord_places: int = COORD_PLACES) -> DataFrame:
+    """The incident columns of keyed events, plus their ``ingest_seq``."""
+    return keyed.select(
         "ingest_seq",
         F.col("source_id").alias("id"),
         "fecha",
@@ -61,6 +66,13 @@ def incidents_with_seq(stored: DataFrame, cell_places: int = CELL_PLACES,
     )
 
 
+def incidents_with_seq(stored: DataFrame, cell_places: int = CELL_PLACES,
+                       coord_places: int = COORD_PLACES) -> DataFrame:
+    """Incidents plus the ``ingest_seq`` of the stored event each came from."""
+    first = first_per_key(incident_keys(stored, cell_places), CELL_KEY, ["ingest_seq"])
+    return project_incidents(first, coord_places)
+
+
 def homogenize(stored: DataFrame) -> DataFrame:
     """The eight incident columns (see INCIDENT_COLUMNS)."""
     return incidents_with_seq(stored).select(*INCIDENT_COLUMNS)
