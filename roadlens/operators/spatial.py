@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import Grid, haversine_m
+from roadlens.session import new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -86,48 +87,73 @@ def proximity_edges(incidents: DataFrame, distance_m: float) -> DataFrame:
     return joined.filter(dist <= F.lit(float(distance_m))).select("src", "dst")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and read it back, which cuts the
+    plan (and everything Catalyst would infer from it) at this point."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Label every vertex of ``edges`` (src, dst) with the smallest vertex id of
     its connected component.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then the label of its
-    label (twice). Rounds repeat until no label changes; each round's labels
-    are checkpointed to the shared checkpoint directory, which keeps the plan
-    short and lets a lost executor recompute only the current round.
+    Parent-pointer hooking after FastSV (Zhang, Azad and Hu, 2020): with f the
+    current label and gf = f[f], every edge (u, v) offers gf[v] both to u
+    (aggressive hooking) and to u's parent f[u] (stochastic hooking), and every
+    vertex also takes gf[u] (shortcutting). Labels only decrease, trees of
+    parent pointers collapse quickly, and rounds repeat until nothing changes,
+    typically a few for chains of any length. Each round's labels are written
+    to a new folder under ``work_dir`` (by default a fresh folder in the shared
+    checkpoint directory) and read back, so the plan stays one round long and
+    a lost executor costs at most the current round.
     """
-    both = (edges.select(F.col("src").alias("v"), F.col("dst").alias("n"))
-            .unionByName(edges.select(F.col("dst").alias("v"), F.col("src").alias("n")))).checkpoint()
-    labels = both.groupBy("v").agg(F.least(F.min("n"), F.first("v")).alias("label")).checkpoint()
+    if work_dir is None:
+        work_dir = new_run_folder(edges.sparkSession, "components")
+    both = _materialize(
+        edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+        .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))), f"{work_dir}/edges")
+    labels = _materialize(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("f"))
+                          .withColumnRenamed("u", "x"), f"{work_dir}/labels-0")
     rounds = 0
     while True:
         rounds += 1
-        neighbour_min = both.join(labels.select(F.col("v").alias("n"), F.col("label").alias("_nl")), "n").groupBy(
-            "v").agg(F.min("_nl").alias("_nl"))
-        moved = labels.join(neighbour_min, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"))
-        for _ in range(2):
-            hop = moved.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-            moved = moved.join(hop, F.col("label") == F.col("_lv"), "left").select(
-                "v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-        moved = moved.checkpoint()
-        changed = moved.join(labels.select("v", F.col("label").alias("_old")), "v").filter(
-            F.col("label") != F.col("_old")).count()
-        labels = moved
+        parent = labels.select(F.col("x").alias("_p"), F.col("f").alias("_pf"))
+        grand = labels.join(parent, F.col("f") == F.col("_p")).select("x", "f", F.col("_pf").alias("gf"))
+        offers = (both.join(grand.select(F.col("x").alias("v"), F.col("gf").alias("gfv")), "v")
+                  .join(labels.select(F.col("x").alias("u"), F.col("f").alias("fu")), "u"))
+        to_self = offers.select(F.col("u").alias("x"), F.col("gfv").alias("c"))
+        to_parent = offers.select(F.col("fu").alias("x"), F.col("gfv").alias("c"))
+        shortcut = grand.select("x", F.col("gf").alias("c"))
+        current = labels.select("x", F.col("f").alias("c"))
+        best = (current.unionByName(shortcut).unionByName(to_self).unionByName(to_parent)
+                .groupBy("x").agg(F.min("c").alias("f")))
+        moved = _materialize(
+            best.join(labels.select("x", F.col("f").alias("_old")), "x").withColumn(
+                "_changed", F.col("f") != F.col("_old")).drop("_old"),
+            f"{work_dir}/labels-{rounds}")
+        changed = moved.filter(F.col("_changed")).count()
+        labels = moved.drop("_changed")
         if changed == 0:
             break
     log.info("connected components converged after %d rounds", rounds)
-    return labels
+    return labels.select(F.col("x").alias("v"), F.col("f").alias("label"))
 
 
-def incident_clusters(incidents: DataFrame, distance_m: float = 300.0, min_size: int = 3) -> DataFrame:
+def incident_clusters(incidents: DataFrame, distance_m: float = 300.0, min_size: int = 3,
+                      work_dir: str | None = None) -> DataFrame:
     """Clusters of same-day incidents chained by links of at most ``distance_m``.
 
     ``incidents`` must carry a unique ``ingest_seq``. Incidents without any
-    link are clusters of one.
+    link are clusters of one. The incidents are written once to ``work_dir``
+    so the edge search and the final statistics read the same stored rows.
     """
-    labels = connected_components(proximity_edges(incidents, distance_m))
-    members = incidents.join(labels, incidents["ingest_seq"] == labels["v"], "left").withColumn(
+    if work_dir is None:
+        work_dir = new_run_folder(incidents.sparkSession, "clusters")
+    found = _materialize(incidents.select("ingest_seq", "fecha", "tipo_incidente", "latitud", "longitud"),
+                         f"{work_dir}/incidents")
+    labels = connected_components(proximity_edges(found, distance_m), f"{work_dir}/components")
+    members = found.join(labels, found["ingest_seq"] == labels["v"], "left").withColumn(
         "label", F.coalesce(F.col("label"), F.col("ingest_seq")))
     clusters = members.groupBy("fecha", "label").agg(
         F.min(F.struct("latitud", "longitud", "tipo_incidente")).alias("_rep"),
