@@ -150,7 +150,8 @@ def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metrics document, also written as one JSON line for the index."""
-    doc = tm.metrics_document(tb.access_log(spark, tables_dir), datetime.now(timezone.utc))
+    cache_rows = tb.access_log(spark, tables_dir, where=F.col("backend") == F.lit(tm.CACHE_BACKEND))
+    doc = tm.metrics_document(cache_rows, datetime.now(timezone.utc))
     path = f"{new_run_folder(spark, 'metrics_document')}/metrics_json"
     doc.select(F.to_json(F.struct(
         "hits", "misses", "total_time", "hit_rate",
@@ -200,8 +201,8 @@ def run_log_from_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- lookups -----------------------------------------------------------------
 
 def _operational_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = tb.access_log(spark, tables_dir)
-    return log.filter(F.col("workload") == F.lit(tm.OPERATIONAL)).select("run", "seq", "key", "ts", "outcome")
+    log = tb.access_log(spark, tables_dir, where=F.col("workload") == F.lit(tm.OPERATIONAL))
+    return log.select("run", "seq", "key", "ts", "outcome")
 
 
 def unexpired_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,8 +225,7 @@ def published_report_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = tb.access_log(spark, tables_dir)
-    requests = log.filter(F.col("workload") == F.lit(tm.ANALYTICAL))
+    requests = tb.access_log(spark, tables_dir, where=F.col("workload") == F.lit(tm.ANALYTICAL))
     return lk.report_lookup(requests, tb.keyed_entries(spark, tables_dir))
 
 

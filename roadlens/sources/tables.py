@@ -7,7 +7,7 @@ and pushes filters into the Parquet scan of whatever the job needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OBSERVATIONS = "observations"
@@ -35,13 +35,18 @@ def observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, OBSERVATIONS)
 
 
-def access_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def access_log(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
     """Lookups of the load tests, each request once.
 
     Rows equal in (run, seq) are shipped copies of one request, so keeping
-    one per key removes them; the aggregation runs map-side first.
+    one per key removes them; the aggregation runs map-side first. Because
+    copies are whole-row equal, ``where`` is applied before the dedup, where
+    it reaches the Parquet scan as a pushed filter.
     """
-    return read_table(spark, base_dir, ACCESS_LOG).dropDuplicates(["run", "seq"])
+    log = read_table(spark, base_dir, ACCESS_LOG)
+    if where is not None:
+        log = log.filter(where)
+    return log.dropDuplicates(["run", "seq"])
 
 
 def keyed_entries(spark: SparkSession, base_dir: str) -> DataFrame:
