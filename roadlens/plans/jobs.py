@@ -287,14 +287,18 @@ def ingest_feed(spark: SparkSession, event_table: str, quarantine: str, capture_
     claimed. Returns the appended rows, read back from the table.
     """
     bodies = fd.attach_bodies(fd.capture_log_scan(capture_log), payloads)
-    normalized = fd.with_reject_reason(fd.normalize_events(fd.raw_items(bodies)))
+    # Parsed once and kept for the few actions of this job (quarantine,
+    # id count, anti-join, ordered numbering); released after the append.
+    normalized = fd.with_reject_reason(fd.normalize_events(fd.raw_items(bodies))).persist()
     normalized.filter(F.col("reason").isNotNull()).select(
         "capture_id", "entry_seq", "item_pos", "source_id", "reason").write.mode("append").parquet(quarantine)
     accepted = normalized.filter(F.col("reason").isNull()).drop("reason")
     table = ig.read_event_table(spark, event_table)
     after = ig.max_ingest_seq(table)
-    fresh = ig.assign_ingest_seq(ig.new_feed_events(accepted, table), after)
-    ig.write_event_table(fresh, event_table)
+    fresh = ig.new_feed_events(accepted, table).persist()
+    ig.write_event_table(ig.assign_ingest_seq(fresh, after), event_table)
+    fresh.unpersist()
+    normalized.unpersist()
     return ig.read_event_table(spark, event_table).filter(F.col("ingest_seq") > F.lit(after)).select(
         *ig.TABLE_COLUMNS)
 
@@ -303,7 +307,7 @@ def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Start an event table from the stored observations, then ingest the captures."""
     run = new_run_folder(spark, "feed_ingest")
     event_table = f"{run}/event_table"
-    ig.write_event_table(stored_events(spark, tables_dir), event_table)
+    ig.seed_event_table(stored_events(spark, tables_dir), event_table)
     appended = ingest_feed(spark, event_table, f"{run}/quarantine",
                            tb.read_table(spark, tables_dir, tb.CAPTURE_LOG),
                            tb.read_table(spark, tables_dir, tb.PAYLOADS))

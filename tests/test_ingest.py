@@ -9,7 +9,7 @@ from roadlens.sources import tables as tb
 def test_rerun_appends_only_null_ids(spark, sf):
     run = new_run_folder(spark, "test_ingest")
     table = f"{run}/event_table"
-    ig.write_event_table(jobs.stored_events(spark, sf), table)
+    ig.seed_event_table(jobs.stored_events(spark, sf), table)
     cap = tb.read_table(spark, sf, tb.CAPTURE_LOG)
     pay = tb.read_table(spark, sf, tb.PAYLOADS)
     first = jobs.ingest_feed(spark, table, f"{run}/q", cap, pay).collect()
@@ -29,7 +29,7 @@ def test_rerun_appends_only_null_ids(spark, sf):
 def test_feed_order_decides_seq(spark, sf):
     run = new_run_folder(spark, "test_ingest_order")
     table = f"{run}/event_table"
-    ig.write_event_table(jobs.stored_events(spark, sf), table)
+    ig.seed_event_table(jobs.stored_events(spark, sf), table)
     cap = tb.read_table(spark, sf, tb.CAPTURE_LOG)
     pay = tb.read_table(spark, sf, tb.PAYLOADS)
     appended = {r["event_uuid"]: r["ingest_seq"] for r in jobs.ingest_feed(spark, table, f"{run}/q", cap, pay)
