@@ -14,7 +14,7 @@ load-test process.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 HEADER_PREFIX = "timestamp,"
@@ -65,6 +65,22 @@ def run_log_scan(lines: DataFrame) -> DataFrame:
                             "seconds_elapsed", "total_queries", "hit_rate", "avg_latency_ms")
 
 
+def read_run_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``*.csv`` file under ``folder`` (recursively) as numbered raw lines.
+
+    Files are read whole, one row per file, and split into lines there; a run
+    log is one process's output, small enough for one task, and reading it
+    whole keeps exact line numbers. A final line break ends the last line
+    rather than starting an empty one.
+    """
+    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").text(folder)
+             .select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("_pos", "line"))
+    return lines.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def run_label(name: Column) -> Column:
     """Database label if the upper-cased name mentions POSTGRES, cache label
     if it mentions REDIS, else the upper-cased name."""

@@ -84,3 +84,24 @@ def test_final_metrics_and_chart(spark, scale):
             window = [x[2]["avg_latency_ms"] for x in ordered[max(0, i - 9): i + 1]]
             assert abs(chart[(k[0], ln)]["smoothed_latency"] - sum(window) / len(window)) < 1e-9
     assert {f for f, _ in chart} == {f for f, _ in want} - bad_files
+
+
+def test_written_run_logs_read_back(spark, sf):
+    from pyspark.sql import functions as F
+
+    from roadlens.operators import runlogs as rl
+    from roadlens.operators import telemetry as tm
+    from roadlens.session import new_run_folder
+    from roadlens.sources import tables as tb
+
+    run_log = tm.run_log_from_access_log(tb.access_log(spark, sf))
+    path = f"{new_run_folder(spark, 'runlog-files')}/logs"
+    tm.write_run_logs(run_log, path)
+    scanned = rl.run_log_scan(rl.read_run_log_files(spark, path))
+    assert scanned.filter(F.col("layout") != "five").count() == 0
+    assert scanned.select("segment").distinct().collect() == [(1,)]
+    got = sorted((r["total_queries"], r["seconds_elapsed"], r["hit_rate"], r["avg_latency_ms"], r["clock"])
+                 for r in scanned.collect())
+    want = sorted((r["total_queries"], r["seconds_elapsed"], r["hit_rate"], r["avg_latency_ms"], r["clock"])
+                  for r in run_log.collect())
+    assert got == want
