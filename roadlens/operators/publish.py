@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from roadlens.functions.timefmt import utc_iso
 from roadlens.operators import incidents as inc
 from roadlens.operators.lookups import REPORT_PREFIX
 from roadlens.sources import csv_io
@@ -138,7 +139,7 @@ def write_bulk(docs: DataFrame, path: str, index: str = SEARCH_INDEX) -> None:
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
     body = F.to_json(F.struct(
         "source_id", "fecha", "tipo_incidente", "subtipo", "comuna", "calle", "location",
-        F.date_format("loaded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("@timestamp")))
+        utc_iso(F.col("loaded_at")).alias("@timestamp")))
     docs.select(F.concat_ws("\n", action, body).alias("value")).write.mode("errorifexists").text(path)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import percent, round_exact
+from roadlens.functions.timefmt import utc_clock
 from roadlens.functions.windows import running_totals
 
 OPERATIONAL = "operational"
@@ -200,7 +201,7 @@ def run_log_from_access_log(log: DataFrame, every: int = 100, bucket_width: int
     elapsed = (F.unix_micros("_upto_ts") - F.unix_micros("_run_start")).cast("double") / 1e6
     return with_start.select(
         "run",
-        F.date_format(F.col("_upto_ts"), "HH:mm:ss").alias("clock"),
+        utc_clock(F.col("_upto_ts")).alias("clock"),
         round_exact(elapsed, 2).alias("seconds_elapsed"),
         F.col("total_queries").cast("bigint"),
         round_exact(percent(F.col("_hits"), answered), 2).alias("hit_rate"),

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions.timefmt import utc_iso
 from roadlens.operators import events as ev
 from roadlens.operators import feed as fd
 from roadlens.operators import incidents as inc
@@ -155,7 +156,7 @@ def metrics_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_folder(spark, 'metrics_document')}/metrics_json"
     doc.select(F.to_json(F.struct(
         "hits", "misses", "total_time", "hit_rate",
-        F.date_format("loaded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("@timestamp"))).alias("value")
+        utc_iso(F.col("loaded_at")).alias("@timestamp"))).alias("value")
     ).coalesce(1).write.mode("errorifexists").text(path)
     return spark.read.schema("value STRING").text(path).select(
         F.from_json("value", "hits BIGINT, misses BIGINT, total_time DOUBLE, hit_rate DOUBLE").alias("d"),

@@ -67,6 +67,7 @@ def read_hit_metrics(spark, state_root: str) -> DataFrame:
 
 TTL_STATE_DDL = "anchor_us LONG, open_rows STRING"
 TTL_OUTPUT_DDL = "run STRING, seq LONG, key STRING, ts TIMESTAMP, passed BOOLEAN"
+_TTL_STEP_DDL = "run STRING, seq LONG, key STRING, ts_us LONG, passed BOOLEAN"
 
 
 def _ttl_passes(period_us: int):
@@ -92,8 +93,7 @@ def _ttl_passes(period_us: int):
                 rows[(r[1], r[2])] = [r[0], r[1], r[2], r[3]]
         fresh = set()
         for pdf in batches:
-            ts_us = pd.to_datetime(pdf["ts"]).to_numpy().astype("datetime64[us]").astype("int64")
-            for run, seq, t in zip(pdf["run"], pdf["seq"], ts_us):
+            for run, seq, t in zip(pdf["run"], pdf["seq"], pdf["ts_us"]):
                 k = (run, int(seq))
                 if k not in rows:
                     rows[k] = [int(t), run, int(seq), None]
@@ -106,7 +106,7 @@ def _ttl_passes(period_us: int):
             if passed:
                 last = r[0]
             if (r[1], r[2]) in fresh or r[3] != passed:
-                out.append((r[1], r[2], key[0], pd.Timestamp(r[0], unit="us"), passed))
+                out.append((r[1], r[2], key[0], r[0], passed))
             r[3] = passed
         watermark_us = state.getCurrentWatermarkMs() * 1000
         final = [r for r in ordered if r[0] < watermark_us]
@@ -118,7 +118,7 @@ def _ttl_passes(period_us: int):
         horizon_us = max([anchor or 0] + [r[0] for r in still_open]) + period_us
         state.setTimeoutTimestamp(max(horizon_us // 1000, state.getCurrentWatermarkMs() + 1))
         if out:
-            yield pd.DataFrame(out, columns=["run", "seq", "key", "ts", "passed"])
+            yield pd.DataFrame(out, columns=["run", "seq", "key", "ts_us", "passed"])
 
     return step
 
@@ -127,10 +127,11 @@ def start_ttl_dedup(lookups: DataFrame, state_root: str, trigger: dict, period_s
                     lateness: str = "1 hour") -> StreamingQuery:
     """Decide, per key, which requests pass a ``period_s`` suppression period."""
     requests = lookups.select("run", "seq", "key", F.col("ts").cast("timestamp").alias("ts")).withWatermark(
-        "ts", lateness)
-    decided = requests.groupBy("key").applyInPandasWithState(
-        _ttl_passes(period_s * 1_000_000), TTL_OUTPUT_DDL, TTL_STATE_DDL, "update",
+        "ts", lateness).withColumn("ts_us", F.unix_micros("ts"))
+    steps = requests.groupBy("key").applyInPandasWithState(
+        _ttl_passes(period_s * 1_000_000), _TTL_STEP_DDL, TTL_STATE_DDL, "update",
         GroupStateTimeout.EventTimeTimeout)
+    decided = steps.select("run", "seq", "key", F.timestamp_micros("ts_us").alias("ts"), "passed")
     sink = BatchLog(lookups.sparkSession, state_root)
     writer = decided.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: sink.write_once("decisions", df, batch_id))
