@@ -168,11 +168,11 @@ def _report_batch(sink: BatchLog):
         valid = batch.filter(fits_event_table(batch))
         firsts = first_per_key(valid, ["source_id"], ["ingest_seq"], keep_null_key="source_id")
         seen_ids = sink.read("ids", "source_id STRING").select("source_id")
-        stored = firsts.join(seen_ids, "source_id", "left_anti").persist()
+        stored = ig.absent_from(firsts, seen_ids, ["source_id"], sink.size_bytes("ids")).persist()
         sink.write("ids", stored.filter(F.col("source_id").isNotNull()).select("source_id"), batch_id, attempt)
         first_cells = first_per_key(inc.incident_keys(stored), inc.CELL_KEY, ["ingest_seq"])
         seen_cells = sink.read("cells", CELL_DDL).select(*inc.CELL_KEY)
-        fresh = first_cells.join(seen_cells, inc.CELL_KEY, "left_anti").persist()
+        fresh = ig.absent_from(first_cells, seen_cells, inc.CELL_KEY, sink.size_bytes("cells")).persist()
         sink.write("cells", fresh.select(*inc.CELL_KEY), batch_id, attempt)
         sink.write("report_deltas", inc.report_temporal(inc.project_incidents(fresh)), batch_id, attempt)
         sink.commit(batch_id, attempt)
@@ -209,9 +209,10 @@ def seed_event_table(sink: BatchLog, stored: DataFrame) -> None:
     if sink.is_committed(-1):
         return
     attempt = sink.new_attempt()
-    sink.write("events", stored.select(*[F.col(c) if c in stored.columns else F.lit(None).cast("string").alias(c)
-                                         for c in ig.TABLE_COLUMNS]).withColumn("day", F.to_date("observed_at")),
-               -1, attempt, partition_by=["day"])
+    rows = stored.select(*[F.col(c) if c in stored.columns else F.lit(None).cast("string").alias(c)
+                           for c in ig.TABLE_COLUMNS])
+    sink.write("events", rows.repartitionByRange(F.col("observed_at"), F.col("ingest_seq"))
+               .withColumn("day", F.to_date("observed_at")), -1, attempt, partition_by=["day"])
     sink.commit(-1, attempt, ig.max_ingest_seq(stored))
 
 
@@ -226,7 +227,7 @@ def _ingest_batch(sink: BatchLog, responses: DataFrame):
         attempt = sink.new_attempt()
         hashed = payloads.distinct().withColumn("payload_hash", _payload_hash())
         seen = sink.read("payloads_seen", PAYLOAD_SEEN_DDL).select("payload_hash")
-        fresh_bodies = hashed.join(seen, "payload_hash", "left_anti").persist()
+        fresh_bodies = ig.absent_from(hashed, seen, ["payload_hash"], sink.size_bytes("payloads_seen")).persist()
         sink.write("payloads_seen", fresh_bodies.select("payload_hash"), batch_id, attempt)
         bodies = fd.attach_bodies(responses, fresh_bodies.drop("payload_hash"))
         normalized = fd.with_reject_reason(fd.normalize_events(fd.raw_items(bodies))).persist()
@@ -235,15 +236,18 @@ def _ingest_batch(sink: BatchLog, responses: DataFrame):
         accepted = normalized.filter(F.col("reason").isNull()).drop("reason")
         stored_ids = sink.read("events", EVENT_DDL, "day DATE").select("source_id")
         high = sink.high_seq() or 0
-        numbered = ig.assign_ingest_seq(ig.new_feed_events(accepted, stored_ids), high)
+        fresh_events = first_per_key(
+            ig.absent_from(accepted, stored_ids, ["source_id"], sink.size_bytes("events")),
+            ["source_id"], ig.FEED_ORDER, keep_null_key="source_id")
+        numbered = ig.assign_ingest_seq(fresh_events, high)
         sink.write("events", numbered.select(*ig.TABLE_COLUMNS).withColumn("day", F.to_date("observed_at")),
                    batch_id, attempt, partition_by=["day"])
         written = sink.spark.read.schema(EVENT_DDL + ", day DATE").parquet(
             sink.attempt_path("events", batch_id, attempt))
         new_high = ig.max_ingest_seq(written) or high
         sink.commit(batch_id, attempt, max(new_high, high))
-        normalized.unpersist()
-        fresh_bodies.unpersist()
+        for df in (normalized, fresh_bodies):
+            df.unpersist()
 
     return process
 
