@@ -281,11 +281,13 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, event_table: str, quarantine: str, capture_log: DataFrame,
-                payloads: DataFrame) -> DataFrame:
+                payloads: DataFrame, capture_counts: str | None = None) -> DataFrame:
     """Append the new events of archived captures to the event table.
 
     Rejected items go to ``quarantine`` with their reason before any id is
-    claimed. Returns the appended rows, read back from the table.
+    claimed. When ``capture_counts`` is given, the number of events each
+    capture newly stored is appended there. Returns the appended rows, read
+    back from the table.
     """
     bodies = fd.attach_bodies(fd.capture_log_scan(capture_log), payloads)
     # Parsed once and kept for the few actions of this job (quarantine,
@@ -296,7 +298,13 @@ def ingest_feed(spark: SparkSession, event_table: str, quarantine: str, capture_
     accepted = normalized.filter(F.col("reason").isNull()).drop("reason")
     table = ig.read_event_table(spark, event_table)
     after = ig.max_ingest_seq(table)
+    # ``fresh`` reads the event table, and Spark refreshes plans that read a
+    # path once it is written, so everything derived from it is written
+    # before the append.
     fresh = ig.new_feed_events(accepted, table).persist()
+    if capture_counts is not None:
+        fresh.groupBy("capture_id").agg(F.count(F.lit(1)).alias("new_events")).write.mode("append").parquet(
+            capture_counts)
     ig.write_event_table(ig.assign_ingest_seq(fresh, after), event_table)
     fresh.unpersist()
     normalized.unpersist()
@@ -311,9 +319,8 @@ def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ig.seed_event_table(stored_events(spark, tables_dir), event_table)
     appended = ingest_feed(spark, event_table, f"{run}/quarantine",
                            tb.read_table(spark, tables_dir, tb.CAPTURE_LOG),
-                           tb.read_table(spark, tables_dir, tb.PAYLOADS))
-    ingest_per_capture = appended.count()
-    log.info("feed ingest appended %d events to %s", ingest_per_capture, event_table)
+                           tb.read_table(spark, tables_dir, tb.PAYLOADS), f"{run}/capture_counts")
+    log.info("feed ingest into %s; per-capture counts in %s/capture_counts", event_table, run)
     return appended
 
 

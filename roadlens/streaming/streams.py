@@ -169,12 +169,13 @@ def _report_batch(sink: BatchLog):
         firsts = first_per_key(valid, ["source_id"], ["ingest_seq"], keep_null_key="source_id")
         seen_ids = sink.read("ids", "source_id STRING").select("source_id")
         stored = ig.absent_from(firsts, seen_ids, ["source_id"], sink.size_bytes("ids")).persist()
-        sink.write("ids", stored.filter(F.col("source_id").isNotNull()).select("source_id"), batch_id, attempt)
         first_cells = first_per_key(inc.incident_keys(stored), inc.CELL_KEY, ["ingest_seq"])
         seen_cells = sink.read("cells", CELL_DDL).select(*inc.CELL_KEY)
         fresh = ig.absent_from(first_cells, seen_cells, inc.CELL_KEY, sink.size_bytes("cells")).persist()
-        sink.write("cells", fresh.select(*inc.CELL_KEY), batch_id, attempt)
+        # Each state table is written after everything computed from it.
         sink.write("report_deltas", inc.report_temporal(inc.project_incidents(fresh)), batch_id, attempt)
+        sink.write("cells", fresh.select(*inc.CELL_KEY), batch_id, attempt)
+        sink.write("ids", stored.filter(F.col("source_id").isNotNull()).select("source_id"), batch_id, attempt)
         sink.commit(batch_id, attempt)
         for df in (fresh, stored, batch):
             df.unpersist()
@@ -228,7 +229,6 @@ def _ingest_batch(sink: BatchLog, responses: DataFrame):
         hashed = payloads.distinct().withColumn("payload_hash", _payload_hash())
         seen = sink.read("payloads_seen", PAYLOAD_SEEN_DDL).select("payload_hash")
         fresh_bodies = ig.absent_from(hashed, seen, ["payload_hash"], sink.size_bytes("payloads_seen")).persist()
-        sink.write("payloads_seen", fresh_bodies.select("payload_hash"), batch_id, attempt)
         bodies = fd.attach_bodies(responses, fresh_bodies.drop("payload_hash"))
         normalized = fd.with_reject_reason(fd.normalize_events(fd.raw_items(bodies))).persist()
         sink.write("quarantine", normalized.filter(F.col("reason").isNotNull()).select(
@@ -242,6 +242,7 @@ def _ingest_batch(sink: BatchLog, responses: DataFrame):
         numbered = ig.assign_ingest_seq(fresh_events, high)
         sink.write("events", numbered.select(*ig.TABLE_COLUMNS).withColumn("day", F.to_date("observed_at")),
                    batch_id, attempt, partition_by=["day"])
+        sink.write("payloads_seen", fresh_bodies.select("payload_hash"), batch_id, attempt)
         written = sink.spark.read.schema(EVENT_DDL + ", day DATE").parquet(
             sink.attempt_path("events", batch_id, attempt))
         new_high = ig.max_ingest_seq(written) or high

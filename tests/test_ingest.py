@@ -50,3 +50,15 @@ def test_ingest_summary_totals(spark, sf):
         assert r["table_total"] == running
     captures = tb.read_table(spark, sf, tb.CAPTURE_LOG).select("capture_id").distinct().count()
     assert len(rows) == captures
+
+
+def test_capture_counts_match_summary(spark, sf):
+    run = new_run_folder(spark, "test_ingest_counts")
+    table = f"{run}/event_table"
+    ig.seed_event_table(jobs.stored_events(spark, sf), table)
+    appended = jobs.ingest_feed(spark, table, f"{run}/q", tb.read_table(spark, sf, tb.CAPTURE_LOG),
+                                tb.read_table(spark, sf, tb.PAYLOADS), f"{run}/counts")
+    counts = {r["capture_id"]: r["new_events"] for r in spark.read.parquet(f"{run}/counts").collect()}
+    assert sum(counts.values()) == appended.count()
+    summary = {r["capture_id"]: r["new_events"] for r in jobs.ingest_summary(spark, sf).collect()}
+    assert {k: v for k, v in summary.items() if v} == counts
