@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from roadlens.session import build_session  # noqa: E402
-
 # Folder holding sf0.001, sf0.01 and sf0.1; there is deliberately no default.
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -19,6 +17,8 @@ def tables_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from roadlens.session import build_session
+
     ckpt = tempfile.mkdtemp(prefix="roadlens-tests-")
     session = build_session(
         "roadlens-tests",
