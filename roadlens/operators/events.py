@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.functions.text import UNICODE_WHITESPACE, UNKNOWN_DISTRICT, default_if_empty, incident_category
+
 # Longest text, in Unicode characters, each column of the event table holds.
 TEXT_LIMITS = (("source_id", 100), ("type", 50), ("subtype", 50), ("street", 200), ("city", 100))
 
@@ -110,6 +112,34 @@ def approx_distinct_sources(observations: DataFrame, rsd: float = 0.01) -> DataF
                  F.count(F.lit(1)).alias("rows")))
 
 
+def jam_persistence(observations: DataFrame) -> DataFrame:
+    """How long each traffic jam lasted: one row per jam source id.
+
+    A jam is an observation whose raw type maps to the congestion category.
+    ``sweeps`` counts the distinct collection times the jam was seen at, so
+    replayed copies of one sighting count once; ``minutes_seen`` is the time
+    from the first to the last sighting. District and street are those of the
+    first sighting (lowest collection time, then landing order). Observations
+    without an id (null or 'no-id') cannot be followed and are left out.
+
+    Every aggregate merges map-side and the distinct count is planned on
+    (id, time) first, so an id seen in every sweep spreads over many tasks.
+    """
+    jams = observations.filter((incident_category(F.col("type")) == F.lit("CONGESTION"))
+                               & F.col("source_id").isNotNull() & (F.col("source_id") != F.lit("no-id")))
+    first = F.struct("observed_at", "ingest_seq")
+    per_jam = jams.groupBy("source_id").agg(
+        F.min_by(F.upper(default_if_empty(F.col("city"), UNKNOWN_DISTRICT, strip=True)), first).alias("comuna"),
+        F.min_by("street", first).alias("calle"),
+        F.min("observed_at").alias("first_seen"),
+        F.max("observed_at").alias("last_seen"),
+        F.count_distinct("observed_at").alias("sweeps"),
+    )
+    elapsed_us = (F.unix_micros(F.col("last_seen").cast("timestamp"))
+                  - F.unix_micros(F.col("first_seen").cast("timestamp")))
+    return per_jam.withColumn("minutes_seen", elapsed_us / F.lit(60_000_000.0))
+
+
 # Reference SQL (DuckDB dialect) for the stored event table, used by the tests
 # as an independent statement of the same rules.
 STORED_EVENTS_SQL = """
@@ -130,3 +160,14 @@ RAW_TEMPORAL_SQL = (f"SELECT CAST(observed_at AS DATE) AS day, city, type, count
                     f"FROM ({STORED_EVENTS_SQL}) GROUP BY ALL")
 WITHIN_BOUNDS_SQL = (f"SELECT ingest_seq, source_id, lon, lat, type, city FROM ({STORED_EVENTS_SQL}) "
                      f"WHERE lon BETWEEN -70.70 AND -70.60 AND lat BETWEEN -33.50 AND -33.40")
+JAM_PERSISTENCE_SQL = f"""
+SELECT source_id,
+  arg_min_null(upper(CASE WHEN city IS NULL OR city = '' THEN 'DESCONOCIDA' ELSE trim(city, '{UNICODE_WHITESPACE}') END),
+          (observed_at, ingest_seq)) AS comuna,
+  arg_min_null(street, (observed_at, ingest_seq)) AS calle,
+  min(observed_at) AS first_seen, max(observed_at) AS last_seen, count(DISTINCT observed_at) AS sweeps,
+  (epoch_us(max(observed_at)) - epoch_us(min(observed_at))) / 60000000.0 AS minutes_seen
+FROM observations
+WHERE upper(type) = 'JAM' AND source_id IS NOT NULL AND source_id <> 'no-id'
+GROUP BY source_id
+"""

@@ -51,10 +51,12 @@ def incident_keys(stored: DataFrame, cell_places: int = CELL_PLACES) -> DataFram
     )
 
 
-def project_incidents(keyed: DataFrame, coord_places: int = COORD_PLACES) -> DataFrame:
-    """The incident columns of keyed events, plus their ``ingest_seq``."""
+def project_incidents(keyed: DataFrame, coord_places: int = COORD_PLACES,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
+    """The incident columns of keyed events, plus their ``ingest_seq`` and ``extra`` columns."""
     return keyed.select(
         "ingest_seq",
+        *extra,
         F.col("source_id").alias("id"),
         "fecha",
         "tipo_incidente",
@@ -73,6 +75,12 @@ def incidents_with_seq(stored: DataFrame, cell_places: int = CELL_PLACES,
     return project_incidents(first, coord_places)
 
 
+def incidents_with_time(stored: DataFrame) -> DataFrame:
+    """Incidents plus the collection time (``observed_at``) of the event each came from."""
+    first = first_per_key(incident_keys(stored), CELL_KEY, ["ingest_seq"])
+    return project_incidents(first, extra=("observed_at",))
+
+
 def homogenize(stored: DataFrame) -> DataFrame:
     """The eight incident columns (see INCIDENT_COLUMNS)."""
     return incidents_with_seq(stored).select(*INCIDENT_COLUMNS)
@@ -235,9 +243,59 @@ def daily_peak_anomalies(temporal: DataFrame, threshold: float = 3.0) -> DataFra
                     ((F.col("total") - F.col("mean")) / F.col("sd")).alias("z")))
 
 
+def street_hotspots_by_hour(incidents_timed: DataFrame) -> DataFrame:
+    """Incidents per named street and UTC hour of day, with the number of days
+    the street had an incident at that hour.
+
+    A street that is busy at the same hour on many days shows a high ``dias``;
+    one bad day shows a high ``total`` with ``dias`` = 1. Input is
+    ``incidents_with_time``. Counted like the reports (ids neither null nor
+    empty); all groups are kept, most incidents first.
+    """
+    named = incidents_timed.filter((F.col("calle") != F.lit(UNNAMED_STREET)) & (F.col("calle") != F.lit("")))
+    return (named.groupBy("calle", F.hour("observed_at").alias("hora"))
+            .agg(counted_id().alias("total"), F.count_distinct("fecha").alias("dias")))
+
+
+def district_category_trend(incidents: DataFrame) -> DataFrame:
+    """Week-over-week change of incidents per district and category.
+
+    Weeks start on Monday (UTC). A row exists for every week in which the
+    group had incidents and for the week after such a week (where the count
+    may fall to 0), up to the last week present in the data. ``total_previo``
+    is null for the first week of the data, where no earlier week was
+    collected; ``cambio_pct`` is null when the previous week had none.
+
+    Built from a full outer join of the weekly counts with themselves shifted
+    by a week, so no (district, category) x week grid is ever materialized.
+    The first and last week come from a one-row aggregate read as literals.
+    """
+    weekly = (incidents.groupBy(F.date_trunc("week", F.col("fecha")).cast("date").alias("semana"),
+                                "comuna", F.col("tipo_incidente").alias("tipo"))
+              .agg(counted_id().alias("total")))
+    bounds = weekly.agg(F.min("semana").alias("first"), F.max("semana").alias("last")).first()
+    keys = ["semana", "comuna", "tipo"]
+    current = weekly.select(*keys, "total")
+    previous = weekly.select(F.date_add("semana", 7).alias("semana"), "comuna", "tipo",
+                             F.col("total").alias("_prev"))
+    both = current.join(previous, keys, "full_outer")
+    in_range = both.filter(F.col("semana") <= F.lit(bounds["last"]))
+    total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
+    prev = (F.when(F.col("semana") == F.lit(bounds["first"]), F.lit(None).cast("bigint"))
+            .otherwise(F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint")))
+    out = in_range.select(*keys, total.alias("total"), prev.alias("total_previo"))
+    return out.select(
+        *keys, "total", "total_previo",
+        (F.col("total") - F.col("total_previo")).alias("cambio"),
+        F.when(F.col("total_previo") > 0,
+               F.lit(100.0) * (F.col("total") - F.col("total_previo")) / F.col("total_previo"))
+        .alias("cambio_pct"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for incidents and the reports, used by the
 # tests. printf('%.nf') rounds the exact binary value, as round_exact does.
-def _incidents_sql() -> str:
+def _incidents_sql(extra: str = "") -> str:
     ws = UNICODE_WHITESPACE
     return f"""
 WITH stored AS ({STORED_EVENTS_SQL}),
@@ -256,7 +314,7 @@ SELECT source_id AS id, fecha, tipo_incidente,
   upper(CASE WHEN city IS NULL OR city = '' THEN 'DESCONOCIDA' ELSE trim(city, '{ws}') END) AS comuna,
   CASE WHEN street IS NULL OR street = '' THEN 'SIN NOMBRE' ELSE trim(street, '{ws}') END AS calle,
   printf('%.5f', lat)::DOUBLE AS latitud,
-  printf('%.5f', lon)::DOUBLE AS longitud
+  printf('%.5f', lon)::DOUBLE AS longitud{extra}
 FROM typed
 QUALIFY row_number() OVER (PARTITION BY tipo_incidente, fecha, cell_lat, cell_lon ORDER BY ingest_seq) = 1
 """
@@ -305,3 +363,24 @@ SELECT report, fecha, comuna, tipo, total,
   CAST(rank() OVER (PARTITION BY report ORDER BY total DESC) AS INTEGER) AS rank
 FROM r
 """
+STREET_HOTSPOTS_BY_HOUR_SQL = f"""
+SELECT calle, CAST(hour(observed_at) AS INTEGER) AS hora, {_COUNTED} AS total, count(DISTINCT fecha) AS dias
+FROM ({_incidents_sql(", observed_at")})
+WHERE calle NOT IN ('SIN NOMBRE', '')
+GROUP BY ALL
+"""
+DISTRICT_CATEGORY_TREND_SQL = f"""
+WITH w AS (
+  SELECT CAST(date_trunc('week', fecha) AS DATE) AS semana, comuna, tipo_incidente AS tipo, {_COUNTED} AS total
+  FROM ({INCIDENTS_SQL}) GROUP BY ALL),
+j AS (
+  SELECT coalesce(c.semana, p.semana + 7) AS semana, coalesce(c.comuna, p.comuna) AS comuna,
+         coalesce(c.tipo, p.tipo) AS tipo, coalesce(c.total, 0) AS total, p.total AS prev
+  FROM w c FULL OUTER JOIN w p ON c.semana = p.semana + 7 AND c.comuna = p.comuna AND c.tipo = p.tipo)
+SELECT semana, comuna, tipo, total,
+  CASE WHEN semana = (SELECT min(semana) FROM w) THEN NULL ELSE coalesce(prev, 0) END AS total_previo,
+  total - (CASE WHEN semana = (SELECT min(semana) FROM w) THEN NULL ELSE coalesce(prev, 0) END) AS cambio,
+  CASE WHEN coalesce(prev, 0) > 0 AND semana <> (SELECT min(semana) FROM w)
+       THEN 100.0 * (total - prev) / prev END AS cambio_pct
+FROM j WHERE semana <= (SELECT max(semana) FROM w)
+"""

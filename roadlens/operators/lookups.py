@@ -3,14 +3,17 @@ published report entries, resolved as of each request's time."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import percent
-from roadlens.functions.windows import asof_latest
+from roadlens.functions.windows import asof_latest, previous_time
 
 REPORT_PREFIX = "analytics:"
 
+# Lower edges, in seconds, of the bins of time between two lookups of a key.
+GAP_BIN_EDGES = (0, 1, 5, 15, 30, 60, 120, 300, 900, 3600)
+
 
 def decode_string_table(value: Column) -> Column:
     """A JSON array of arrays of strings as ``array<array<string>>``.
@@ -109,6 +112,45 @@ def report_lookup(requests: DataFrame, entries: DataFrame, bucket_seconds: int =
         "run", "seq", "report", F.col("row_pos").cast("int"), "cells")
 
 
+def key_reuse_gaps(reads: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Distribution of the seconds between consecutive lookups of each key.
+
+    Gaps are measured within a run (runs are separate load tests), in request
+    time order with the request number breaking ties. Each gap falls in the
+    bin [bin_lower_s, bin_upper_s) of GAP_BIN_EDGES (the last bin has no upper
+    edge); only non-empty bins are listed. ``share`` is the bin's part of the
+    key's gaps and ``cumulative_share`` the part shorter than ``bin_upper_s``,
+    so the row with ``bin_upper_s`` = 60 says how many repeats a 60-second
+    entry lifetime could serve.
+
+    The previous lookup comes from time-bucketed windows (see
+    ``previous_time``), so the hottest key is never ordered in one task; the
+    bins are counted map-side before the shuffle.
+    """
+    timed = reads.filter(F.col("ts").isNotNull())
+    with_prev = previous_time(timed, ["run", "key"], "ts", "seq", bucket_seconds=bucket_seconds)
+    gap_s = (F.unix_micros(F.col("ts")) - F.col("previous_us")) / F.lit(1_000_000.0)
+    lower = None
+    for edge in reversed(GAP_BIN_EDGES):
+        lower = (F.when(F.col("gap_s") >= F.lit(float(edge)), F.lit(edge)) if lower is None
+                 else lower.when(F.col("gap_s") >= F.lit(float(edge)), F.lit(edge)))
+    upper = None
+    for low, high in zip(GAP_BIN_EDGES, GAP_BIN_EDGES[1:]):
+        upper = (F.when(F.col("bin_lower_s") == F.lit(low), F.lit(high)) if upper is None
+                 else upper.when(F.col("bin_lower_s") == F.lit(low), F.lit(high)))
+    gaps = (with_prev.filter(F.col("previous_us").isNotNull())
+            .select("key", gap_s.alias("gap_s"))
+            .select("key", lower.alias("bin_lower_s")))
+    bins = gaps.groupBy("key", "bin_lower_s").agg(F.count(F.lit(1)).alias("gaps"))
+    per_key = Window.partitionBy("key")
+    upto = per_key.orderBy("bin_lower_s").rowsBetween(Window.unboundedPreceding, 0)
+    return bins.select(
+        "key", "bin_lower_s", upper.alias("bin_upper_s"), "gaps",
+        (F.col("gaps") / F.sum("gaps").over(per_key)).alias("share"),
+        (F.sum("gaps").over(upto) / F.sum("gaps").over(per_key)).alias("cumulative_share"),
+    )
+
+
 # Reference SQL (DuckDB dialect) used by the tests: DuckDB's ASOF JOIN picks
 # the latest write at or before each read.
 _OPERATIONAL_READS_SQL = ("SELECT * FROM access_log WHERE workload = 'operational' "
@@ -134,3 +176,21 @@ FROM (SELECT r.run, r.outcome,
       ASOF LEFT JOIN keyed_entries e ON r.key = e.key AND r.ts >= e.written_at)
 GROUP BY run
 """
+
+def _gap_bins_sql() -> str:
+    lower = " ".join(f"WHEN gap_s >= {e} THEN {e}" for e in reversed(GAP_BIN_EDGES))
+    upper = " ".join(f"WHEN {a} THEN {b}" for a, b in zip(GAP_BIN_EDGES, GAP_BIN_EDGES[1:]))
+    return f"""
+WITH g AS (
+  SELECT key, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY run, key ORDER BY ts, seq)) / 1000000.0 AS gap_s
+  FROM ({_OPERATIONAL_READS_SQL}) WHERE ts IS NOT NULL),
+b AS (SELECT key, CASE {lower} END AS bin_lower_s, count(*) AS gaps FROM g WHERE gap_s IS NOT NULL GROUP BY ALL)
+SELECT key, bin_lower_s, CASE bin_lower_s {upper} END AS bin_upper_s, gaps,
+  gaps / sum(gaps) OVER (PARTITION BY key) AS share,
+  sum(gaps) OVER (PARTITION BY key ORDER BY bin_lower_s ROWS UNBOUNDED PRECEDING) / sum(gaps) OVER (PARTITION BY key)
+    AS cumulative_share
+FROM b
+"""
+
+
+KEY_REUSE_GAPS_SQL = _gap_bins_sql()

@@ -135,6 +135,18 @@ def congestion_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.congestion_zones(incidents(spark, tables_dir))
 
 
+def street_hotspots_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.street_hotspots_by_hour(inc.incidents_with_time(stored_events(spark, tables_dir)))
+
+
+def district_category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.district_category_trend(incidents(spark, tables_dir))
+
+
+def jam_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.jam_persistence(tb.observations(spark, tables_dir))
+
+
 def daily_peak_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.daily_peak_anomalies(inc.report_temporal(incidents(spark, tables_dir)))
 
@@ -206,6 +218,10 @@ def _operational_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.select("run", "seq", "key", "ts", "outcome")
 
 
+def cache_key_reuse_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lk.key_reuse_gaps(_operational_reads(spark, tables_dir))
+
+
 def unexpired_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     served = lk.unexpired_lookup(_operational_reads(spark, tables_dir), tb.keyed_entries(spark, tables_dir))
     return served.select("run", "seq", "key", "ts", "value", "written_at")
