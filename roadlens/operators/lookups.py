@@ -112,6 +112,28 @@ def report_lookup(requests: DataFrame, entries: DataFrame, bucket_seconds: int =
         "run", "seq", "report", F.col("row_pos").cast("int"), "cells")
 
 
+def report_serving_view(requests: DataFrame, entries: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Per analytical request, the report entry it would be served: that
+    entry's ``written_at``, whether its value decodes and its row count.
+
+    Each entry is decoded once, where it was written, and only its
+    (time, decodes, rows) summary takes part in the as-of match, so the cost
+    does not grow with requests x report size. No entry gives nulls;
+    an entry that does not decode gives ``decodes`` false and null rows.
+    """
+    reqs = requests.select("run", "seq", F.col("key").alias("report"), "ts",
+                           F.concat(F.lit(REPORT_PREFIX), F.col("key")).alias("entry_key"))
+    table = decode_string_table(F.col("value"))
+    writes = report_entries(entries).select(
+        F.col("key").alias("entry_key"), "written_at",
+        table.isNotNull().alias("decodes"), F.size(table).cast("bigint").alias("_size"))
+    writes = writes.withColumn("rows", F.when(F.col("decodes"), F.col("_size"))).drop("_size")
+    matched = asof_latest(reqs, writes, "entry_key", "ts", "written_at", ["decodes", "rows"],
+                          bucket_seconds=bucket_seconds)
+    return matched.select("run", "seq", "report", "ts", F.col("match.written_at").alias("written_at"),
+                          F.col("match.decodes").alias("decodes"), F.col("match.rows").alias("rows"))
+
+
 def key_reuse_gaps(reads: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Distribution of the seconds between consecutive lookups of each key.
 

@@ -246,6 +246,11 @@ def report_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.report_lookup(requests, tb.keyed_entries(spark, tables_dir))
 
 
+def report_serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    requests = tb.access_log(spark, tables_dir, where=F.col("workload") == F.lit(tm.ANALYTICAL))
+    return lk.report_serving_view(requests, tb.keyed_entries(spark, tables_dir))
+
+
 # -- feed capture and ingest ---------------------------------------------------
 
 def zone_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """Street-hour hotspots, weekly trends, jam persistence and key reuse gaps."""
 
 import datetime as dt
+import json
+import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from frames import assert_same_rows, duck
@@ -129,3 +133,45 @@ def test_key_reuse_gaps_bins(spark):
     got = sorted((r["key"], r["bin_lower_s"], r["bin_upper_s"], r["gaps"], r["share"], r["cumulative_share"])
                  for r in lk.key_reuse_gaps(_reads(spark, rows), bucket_seconds=60).collect())
     assert got == [("k", 0, 1, 2, 0.5, 0.5), ("k", 60, 120, 1, 0.25, 0.75), ("k", 3600, None, 1, 0.25, 1.0)]
+
+
+def _decoded_rows(value):
+    try:
+        table = json.loads(value)
+    except ValueError:
+        return False, None
+    ok = isinstance(table, list) and all(isinstance(r, list) and all(isinstance(c, str) for c in r) for r in table)
+    return (True, len(table)) if ok else (False, None)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_serving_view_matches_direct_lookup(spark, scale):
+    folder = tables_dir(scale)
+    log = pq.read_table(os.path.join(folder, "access_log.parquet")).to_pylist()
+    entries = [e for e in pq.read_table(os.path.join(folder, "keyed_entries.parquet")).to_pylist()
+               if e["key"].startswith("analytics:")]
+    by_key = {}
+    for e in entries:
+        by_key.setdefault(e["key"], []).append((e["written_at"], e["value"]))
+    want = {}
+    for r in log:
+        if r["workload"] != "analytical" or (r["run"], r["seq"]) in want:
+            continue
+        seen = [w for w in by_key.get("analytics:" + r["key"], []) if r["ts"] is not None and w[0] <= r["ts"]]
+        if not seen:
+            want[(r["run"], r["seq"])] = (None, None, None)
+            continue
+        latest = max(w[0] for w in seen)
+        # Entries logged twice at one time are copies, so any of them will do.
+        value = next(v for t, v in seen if t == latest)
+        want[(r["run"], r["seq"])] = (latest.replace(tzinfo=None), *_decoded_rows(value))
+    got = {(r["run"], r["seq"]): (r["written_at"], r["decodes"], r["rows"])
+           for r in jobs.report_serving_view(spark, folder).collect()}
+    assert got == want
+
+
+def test_report_serving_view_agrees_with_report_lookup(spark, sf):
+    view = jobs.report_serving_view(spark, sf).select("run", "seq", F.coalesce("rows", F.lit(0)).alias("n"))
+    served = (jobs.report_lookup(spark, sf).groupBy("run", "seq")
+              .agg(F.count("cells").alias("n")))
+    assert view.exceptAll(served).count() == 0 and served.exceptAll(view).count() == 0
