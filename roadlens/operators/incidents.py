@@ -268,11 +268,13 @@ def district_category_trend(incidents: DataFrame) -> DataFrame:
 
     Built from a full outer join of the weekly counts with themselves shifted
     by a week, so no (district, category) x week grid is ever materialized.
-    The first and last week come from a one-row aggregate read as literals.
+    The first and last week come from a one-row aggregate read as literals;
+    the weekly counts (weeks x districts x categories, however many events)
+    are kept persisted so the events are cleaned and counted only once.
     """
     weekly = (incidents.groupBy(F.date_trunc("week", F.col("fecha")).cast("date").alias("semana"),
                                 "comuna", F.col("tipo_incidente").alias("tipo"))
-              .agg(counted_id().alias("total")))
+              .agg(counted_id().alias("total"))).persist()
     bounds = weekly.agg(F.min("semana").alias("first"), F.max("semana").alias("last")).first()
     keys = ["semana", "comuna", "tipo"]
     current = weekly.select(*keys, "total")
