@@ -215,9 +215,11 @@ def daily_peak_anomalies(temporal: DataFrame, threshold: float = 3.0) -> DataFra
     days enter the mean and the population standard deviation through the
     span length alone.
     """
-    daily = temporal.groupBy("comuna", "fecha").agg(F.sum("total").alias("total"))
+    # One row per district-day whatever the event volume; kept persisted so
+    # reading the date span below does not clean and count the events twice.
+    daily = temporal.groupBy("comuna", "fecha").agg(F.sum("total").alias("total")).persist()
     # The report's date span is a single pair of dates, read back as scalars.
-    bounds = temporal.agg(F.min("fecha").alias("lo"), F.max("fecha").alias("hi")).first()
+    bounds = daily.agg(F.min("fecha").alias("lo"), F.max("fecha").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         span_days = 1
     else:

@@ -168,7 +168,7 @@ def running_metrics(log: DataFrame, bucket_width: int = 65536) -> DataFrame:
               "_lat": F.coalesce(F.col("latency_us"), F.lit(0)).cast("bigint")},
         bucket_width=bucket_width,
     )
-    with_start = counted.join(F.broadcast(_run_start(log)), "run")
+    with_start = counted.join(_run_start(log), "run")
     answered = F.col("_hits") + F.col("_misses")
     return with_start.select(
         "run", "seq", "queries",
@@ -196,7 +196,7 @@ def run_log_from_access_log(log: DataFrame, every: int = 100, bucket_width: int
         maxes={"_upto_ts": F.col("_last_ts")},
         bucket_width=bucket_width,
     ).filter(F.col("total_queries") % every == 0)
-    with_start = cum.join(F.broadcast(_run_start(log)), "run")
+    with_start = cum.join(_run_start(log), "run")
     answered = F.col("_hits") + F.col("_misses")
     elapsed = (F.unix_micros("_upto_ts") - F.unix_micros("_run_start")).cast("double") / 1e6
     return with_start.select(
