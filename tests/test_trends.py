@@ -2,8 +2,10 @@
 
 import datetime as dt
 import json
+import math
 import os
 import random
+import statistics
 
 import pyarrow.parquet as pq
 import pytest
@@ -175,3 +177,27 @@ def test_report_serving_view_agrees_with_report_lookup(spark, sf):
     served = (jobs.report_lookup(spark, sf).groupBy("run", "seq")
               .agg(F.count("cells").alias("n")))
     assert view.exceptAll(served).count() == 0 and served.exceptAll(view).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_peak_anomalies_match_full_grid(spark, scale):
+    folder = tables_dir(scale)
+    temporal = [r.asDict() for r in jobs.report_temporal(spark, folder).collect()]
+    daily = {}
+    for r in temporal:
+        daily[(r["comuna"], r["fecha"])] = daily.get((r["comuna"], r["fecha"]), 0) + r["total"]
+    lo, hi = min(d for _, d in daily), max(d for _, d in daily)
+    dates = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    want = {}
+    for comuna in {c for c, _ in daily}:
+        series = [daily.get((comuna, d), 0) for d in dates]
+        mean, sd = statistics.fmean(series), statistics.pstdev(series)
+        for d, total in zip(dates, series):
+            if sd > 0 and total > mean + 3.0 * sd:
+                want[(comuna, d)] = (total, mean, sd)
+    got = {(r["comuna"], r["fecha"]): (r["total"], r["mean"], r["sd"])
+           for r in jobs.daily_peak_anomalies(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (total, mean, sd) in want.items():
+        assert got[k][0] == total
+        assert math.isclose(got[k][1], mean, rel_tol=1e-9) and math.isclose(got[k][2], sd, rel_tol=1e-9)
