@@ -448,8 +448,8 @@ def incident_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs += [(f"report_{name}", df.count()) for name, df in reports.items()]
     published = publish_stored_reports(spark, f"{run}/reports", f"{run}/keyed_entries")
     outputs.append(("published_reports", published.count()))
-    docs = export_search_documents(spark, path, f"{run}/search")
+    export_search_documents(spark, path, f"{run}/search")
     n_docs = spark.read.text(f"{run}/search/bulk").count() // 2
     outputs.append(("search_documents", n_docs))
-    log.info("incident batch %s: %s (documents prepared %d)", run, outputs, docs.count())
+    log.info("incident batch %s: %s", run, outputs)
     return spark.createDataFrame(outputs, "output STRING, rows BIGINT")
