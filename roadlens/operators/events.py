@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.text import UNICODE_WHITESPACE, UNKNOWN_DISTRICT, default_if_empty, incident_category
+from roadlens.functions.windows import running_totals
 
 # Longest text, in Unicode characters, each column of the event table holds.
 TEXT_LIMITS = (("source_id", 100), ("type", 50), ("subtype", 50), ("street", 200), ("city", 100))
@@ -140,6 +141,36 @@ def jam_persistence(observations: DataFrame) -> DataFrame:
     return per_jam.withColumn("minutes_seen", elapsed_us / F.lit(60_000_000.0))
 
 
+def landing_delay(observations: DataFrame, bucket_width: int = 65536) -> DataFrame:
+    """How late observations land, per UTC day of collection.
+
+    A row's delay is how far its collection time lies behind the latest
+    collection time landed so far (all rows up to its ``ingest_seq``); a row
+    is late when that is above 0. Replayed copies land late by construction
+    and count as late rows. The counts of rows later than a minute, an hour
+    and a day show which watermark delay a stream over the landed rows needs
+    so that none of them is dropped.
+
+    The landed-so-far maximum is a bucketed running maximum over
+    ``ingest_seq`` (``running_totals``): buckets of ``bucket_width`` landing
+    positions are scanned in parallel and only one summary row per bucket is
+    ordered in a single task.
+    """
+    timed = observations.select("ingest_seq", "observed_at",
+                                F.unix_micros(F.col("observed_at").cast("timestamp")).alias("_t"))
+    fronts = running_totals(timed, [], "ingest_seq", maxes={"_front": F.col("_t")}, bucket_width=bucket_width)
+    delay_s = (F.col("_front") - F.col("_t")) / F.lit(1_000_000.0)
+    delayed = fronts.select(F.to_date("observed_at").alias("day"), delay_s.alias("delay_s"))
+    return delayed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("delay_s") > 0).alias("late_rows"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.count_if(F.col("delay_s") > 60).alias("late_over_1m"),
+        F.count_if(F.col("delay_s") > 3600).alias("late_over_1h"),
+        F.count_if(F.col("delay_s") > 86400).alias("late_over_1d"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the stored event table, used by the tests
 # as an independent statement of the same rules.
 STORED_EVENTS_SQL = """
@@ -171,3 +202,14 @@ FROM observations
 WHERE upper(type) = 'JAM' AND source_id IS NOT NULL AND source_id <> 'no-id'
 GROUP BY source_id
 """
+LANDING_DELAY_SQL = """
+WITH d AS (
+  SELECT CAST(observed_at AS DATE) AS day,
+    (epoch_us(max(observed_at) OVER (ORDER BY ingest_seq ROWS UNBOUNDED PRECEDING)) - epoch_us(observed_at))
+      / 1000000.0 AS delay_s
+  FROM observations)
+SELECT day, count(*) AS rows, count(*) FILTER (delay_s > 0) AS late_rows, max(delay_s) AS max_delay_s,
+  count(*) FILTER (delay_s > 60) AS late_over_1m, count(*) FILTER (delay_s > 3600) AS late_over_1h,
+  count(*) FILTER (delay_s > 86400) AS late_over_1d
+FROM d GROUP BY day
+"""

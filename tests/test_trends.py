@@ -24,6 +24,7 @@ ORACLES = [
     ("district_category_trend", inc.DISTRICT_CATEGORY_TREND_SQL),
     ("jam_persistence", ev.JAM_PERSISTENCE_SQL),
     ("cache_key_reuse_gaps", lk.KEY_REUSE_GAPS_SQL),
+    ("landing_delay", ev.LANDING_DELAY_SQL),
 ]
 
 
@@ -201,3 +202,26 @@ def test_daily_peak_anomalies_match_full_grid(spark, scale):
     for k, (total, mean, sd) in want.items():
         assert got[k][0] == total
         assert math.isclose(got[k][1], mean, rel_tol=1e-9) and math.isclose(got[k][2], sd, rel_tol=1e-9)
+
+
+def test_landing_delay_carries_the_front_across_buckets(spark):
+    t0 = dt.datetime(2026, 3, 2, 23, 0, 0)
+    m = dt.timedelta(minutes=1)
+    rows = [
+        ("a", t0, -70.6, -33.4, "JAM", None, "", "x", "y"),
+        ("b", t0 + 90 * m, -70.6, -33.4, "JAM", None, "", "x", "y"),        # next day, sets the front
+        ("c", t0 + 30 * m, -70.6, -33.4, "JAM", None, "", "x", "y"),        # 60 min late
+        ("b", t0 + 90 * m, -70.6, -33.4, "JAM", None, "", "x", "y"),        # replayed copy, on time
+        ("d", t0 + 89 * m, -70.6, -33.4, "JAM", None, "", "x", "y"),        # 1 min late
+        ("e", t0 - 1500 * m, -70.6, -33.4, "JAM", None, "", "x", "y"),      # 26.5 h late
+        ("f", t0 + 100 * m, -70.6, -33.4, "JAM", None, "", "x", "y"),
+    ]
+    # Width 2: nearly every row takes its front from earlier buckets.
+    got = {r["day"]: r.asDict() for r in ev.landing_delay(_obs(spark, rows), bucket_width=2).collect()}
+    d = t0.date()
+    assert got[d] == {"day": d, "rows": 2, "late_rows": 1, "max_delay_s": 60 * 60.0,
+                      "late_over_1m": 1, "late_over_1h": 0, "late_over_1d": 0}
+    assert got[d + dt.timedelta(days=1)] == {"day": d + dt.timedelta(days=1), "rows": 4, "late_rows": 1,
+                                             "max_delay_s": 60.0, "late_over_1m": 0, "late_over_1h": 0,
+                                             "late_over_1d": 0}
+    assert got[d - dt.timedelta(days=1)]["late_over_1d"] == 1
