@@ -214,11 +214,13 @@ def write_run_logs(run_log: DataFrame, path: str) -> None:
     """One CSV file with a header per run (``<path>/run=<name>/part-*.csv``).
 
     A run's checkpoints are one per hundred requests, so a file stays small
-    even for the largest run.
+    even for the largest run. Rows are sorted by (run, total_queries): the
+    partitioned writer needs the run first, and with that order already in
+    place it adds no sort of its own that could reorder a run's lines.
     """
     (run_log.select(F.col("clock").alias("timestamp"), "seconds_elapsed", "total_queries", "hit_rate",
                     "avg_latency_ms", "run")
-     .repartition("run").sortWithinPartitions("total_queries")
+     .repartition("run").sortWithinPartitions("run", "total_queries")
      .write.mode("errorifexists").option("header", "true").partitionBy("run").csv(path))
 
 
