@@ -1,5 +1,6 @@
 import pytest
 
+from conftest import tables_dir
 from frames import assert_same_rows, duck
 from roadlens.operators import events as ev
 from roadlens.operators import incidents as inc
@@ -21,18 +22,28 @@ ORACLES = [
 ]
 
 
+# The odd tables hold nulls, repeated rows and repeated keys.
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name,sql", ORACLES, ids=[n for n, _ in ORACLES])
-def test_matches_reference_sql(spark, sf, name, sql):
-    got = getattr(jobs, name)(spark, sf)
-    assert_same_rows(got, duck(sf).sql(sql).df())
+def test_matches_reference_sql(spark, scale, name, sql):
+    folder = tables_dir(scale)
+    got = getattr(jobs, name)(spark, folder)
+    assert_same_rows(got, duck(folder).sql(sql).df())
 
 
-def test_incidents_match_reference_sql(spark, sf):
-    assert_same_rows(jobs.incidents(spark, sf), duck(sf).sql(inc.INCIDENTS_SQL).df())
+@pytest.mark.parametrize("scale", SCALES)
+def test_incidents_match_reference_sql(spark, scale):
+    folder = tables_dir(scale)
+    assert_same_rows(jobs.incidents(spark, folder), duck(folder).sql(inc.INCIDENTS_SQL).df())
 
 
-def test_dedup_matches_reference_sql(spark, sf):
-    assert_same_rows(jobs.dedup_source_id(spark, sf), duck(sf).sql(ev.STORED_EVENTS_SQL).df())
+@pytest.mark.parametrize("scale", SCALES)
+def test_dedup_matches_reference_sql(spark, scale):
+    folder = tables_dir(scale)
+    assert_same_rows(jobs.dedup_source_id(spark, folder), duck(folder).sql(ev.STORED_EVENTS_SQL).df())
 
 
 def test_rollup_check_all_ok(spark, sf):

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import tables_dir
 from frames import assert_same_rows, duck
 from roadlens.functions.windows import asof_latest, running_totals
 from roadlens.operators import lookups as lk
@@ -22,10 +23,13 @@ ORACLES = [
 ]
 
 
+# The odd tables hold nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", ORACLES, ids=[n for n, _ in ORACLES])
-def test_matches_reference_sql(spark, sf, name, sql):
-    got = getattr(jobs, name)(spark, sf)
-    assert_same_rows(got, duck(sf).sql(sql).df())
+def test_matches_reference_sql(spark, scale, name, sql):
+    folder = tables_dir(scale)
+    got = getattr(jobs, name)(spark, folder)
+    assert_same_rows(got, duck(folder).sql(sql).df())
 
 
 def test_small_buckets_change_nothing(spark, sf):
