@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import percent
+from roadlens.operators.events import STORED_EVENTS_SQL
 from roadlens.functions.windows import asof_latest, previous_time
 
 REPORT_PREFIX = "analytics:"
@@ -216,3 +217,10 @@ FROM b
 
 
 KEY_REUSE_GAPS_SQL = _gap_bins_sql()
+
+TIERED_LOOKUP_SQL = f"""
+SELECT u.run, u.seq, u.key, CASE WHEN u.value IS NOT NULL THEN 'CACHE' ELSE 'DB' END AS tier,
+  s.ingest_seq, s.lon, s.lat, s.type, (u.value IS NULL AND s.ingest_seq IS NOT NULL) AS refill
+FROM ({UNEXPIRED_LOOKUP_SQL}) u
+LEFT JOIN ({STORED_EVENTS_SQL}) s ON u.value IS NULL AND s.source_id IS NOT NULL AND u.key = s.source_id
+"""
