@@ -13,7 +13,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.geo import Grid, haversine_m
+from roadlens.functions.geo import EARTH_RADIUS_M, Grid, haversine_m
+from roadlens.operators.events import STORED_EVENTS_SQL
+from roadlens.operators.incidents import INCIDENTS_SQL
 from roadlens.session import new_run_folder
 
 log = logging.getLogger(__name__)
@@ -165,3 +167,29 @@ def incident_clusters(incidents: DataFrame, distance_m: float = 300.0, min_size:
     return clusters.select(
         "fecha", F.col("_rep.latitud").alias("rep_lat"), F.col("_rep.longitud").alias("rep_lon"),
         F.col("_rep.tipo_incidente").alias("rep_tipo"), "size", "center_lat", "center_lon", "categories")
+
+
+# Reference SQL (DuckDB dialect) used by the tests: the same great-circle
+# distance, tested against every (zone, point) pair of the small test tables.
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"{2 * EARTH_RADIUS_M} * asin(least(1.0, sqrt(pow(sin(radians({lat2} - {lat1}) / 2), 2) "
+            f"+ cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))")
+
+
+_ZONES_SQL = "SELECT zone, TRY_CAST(lat AS DOUBLE) AS zlat, TRY_CAST(lon AS DOUBLE) AS zlon FROM zones"
+WITHIN_RADIUS_SQL = f"""
+SELECT zone, ingest_seq, distance_m FROM (
+  SELECT z.zone, s.ingest_seq, {_haversine_sql("z.zlat", "z.zlon", "s.lat", "s.lon")} AS distance_m
+  FROM ({_ZONES_SQL}) z, ({STORED_EVENTS_SQL}) s
+  WHERE z.zlat IS NOT NULL AND z.zlon IS NOT NULL AND s.lat IS NOT NULL AND s.lon IS NOT NULL
+    AND NOT isnan(s.lat) AND NOT isnan(s.lon))
+WHERE distance_m <= 500.0
+"""
+ZONE_RADIUS_REPORT_SQL = f"""
+SELECT zone, tipo, count(*) AS incidents FROM (
+  SELECT z.zone, i.tipo_incidente AS tipo, {_haversine_sql("z.zlat", "z.zlon", "i.latitud", "i.longitud")} AS d
+  FROM ({_ZONES_SQL}) z, ({INCIDENTS_SQL}) i
+  WHERE z.zlat IS NOT NULL AND z.zlon IS NOT NULL AND i.latitud IS NOT NULL AND i.longitud IS NOT NULL)
+WHERE d <= 1000.0
+GROUP BY ALL
+"""

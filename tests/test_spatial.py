@@ -5,6 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import tables_dir
+from frames import assert_same_rows, duck
 from roadlens.functions.geo import EARTH_RADIUS_M
 from roadlens.operators import incidents as inc
 from roadlens.operators import spatial as sp
@@ -100,3 +102,12 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1001)], "src long, dst long")
     labels = {r["v"]: r["label"] for r in sp.connected_components(edges).collect()}
     assert all(labels[i] == 0 for i in range(n + 1)) and labels[1001] == 1000
+
+
+# The odd tables hold nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", [("within_radius", sp.WITHIN_RADIUS_SQL),
+                                      ("zone_radius_report", sp.ZONE_RADIUS_REPORT_SQL)])
+def test_radius_queries_match_every_pair_sql(spark, scale, name, sql):
+    folder = tables_dir(scale)
+    assert_same_rows(getattr(jobs, name)(spark, folder), duck(folder).sql(sql).df(), float_tol=1e-6)
