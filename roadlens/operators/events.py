@@ -141,6 +141,33 @@ def jam_persistence(observations: DataFrame) -> DataFrame:
     return per_jam.withColumn("minutes_seen", elapsed_us / F.lit(60_000_000.0))
 
 
+def alert_lifetimes(observations: DataFrame) -> DataFrame:
+    """How long items of each incident category stay on the map.
+
+    Per (category, source id): the distinct collection times it was seen at
+    (sweeps) and the minutes from its first to its last sighting. Per
+    category: the ids, those seen in a single sweep, and the mean sweeps and
+    mean and largest minutes seen. Ids that cannot be followed (null or
+    'no-id') are left out. Both aggregations merge map-side, so the road
+    closure seen in every sweep is counted in parallel like any other id.
+    """
+    followed = observations.filter(F.col("source_id").isNotNull() & (F.col("source_id") != F.lit("no-id")))
+    per_id = followed.groupBy(incident_category(F.col("type")).alias("tipo"), "source_id").agg(
+        F.count_distinct("observed_at").alias("sweeps"),
+        F.min("observed_at").alias("_first"),
+        F.max("observed_at").alias("_last"),
+    )
+    minutes = (F.unix_micros(F.col("_last").cast("timestamp"))
+               - F.unix_micros(F.col("_first").cast("timestamp"))) / F.lit(60_000_000.0)
+    return per_id.withColumn("_minutes", minutes).groupBy("tipo").agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.count_if(F.col("sweeps") == 1).alias("single_sweep_ids"),
+        F.avg("sweeps").alias("mean_sweeps"),
+        F.avg("_minutes").alias("mean_minutes"),
+        F.max("_minutes").alias("max_minutes"),
+    )
+
+
 def landing_delay(observations: DataFrame, bucket_width: int = 65536) -> DataFrame:
     """How late observations land, per UTC day of collection.
 
@@ -213,3 +240,15 @@ SELECT day, count(*) AS rows, count(*) FILTER (delay_s > 0) AS late_rows, max(de
   count(*) FILTER (delay_s > 86400) AS late_over_1d
 FROM d GROUP BY day
 """
+ALERT_LIFETIMES_SQL = """
+WITH per_id AS (
+  SELECT CASE upper(type) WHEN 'ACCIDENT' THEN 'ACCIDENTE' WHEN 'JAM' THEN 'CONGESTION'
+      WHEN 'ROAD_CLOSED' THEN 'CORTE_RUTA' WHEN 'HAZARD' THEN 'PELIGRO_VIAL'
+      WHEN 'WEATHERHAZARD' THEN 'PELIGRO_VIAL' ELSE 'OTRO' END AS tipo,
+    source_id, count(DISTINCT observed_at) AS sweeps,
+    (epoch_us(max(observed_at)) - epoch_us(min(observed_at))) / 60000000.0 AS minutes
+  FROM observations WHERE source_id IS NOT NULL AND source_id <> 'no-id' GROUP BY ALL)
+SELECT tipo, count(*) AS ids, count(*) FILTER (sweeps = 1) AS single_sweep_ids, avg(sweeps) AS mean_sweeps,
+  avg(minutes) AS mean_minutes, max(minutes) AS max_minutes
+FROM per_id GROUP BY tipo
+"""

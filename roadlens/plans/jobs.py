@@ -147,6 +147,10 @@ def jam_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.jam_persistence(tb.observations(spark, tables_dir))
 
 
+def alert_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.alert_lifetimes(tb.observations(spark, tables_dir))
+
+
 def landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.landing_delay(tb.observations(spark, tables_dir))
 

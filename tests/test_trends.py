@@ -25,6 +25,7 @@ ORACLES = [
     ("jam_persistence", ev.JAM_PERSISTENCE_SQL),
     ("cache_key_reuse_gaps", lk.KEY_REUSE_GAPS_SQL),
     ("landing_delay", ev.LANDING_DELAY_SQL),
+    ("alert_lifetimes", ev.ALERT_LIFETIMES_SQL),
 ]
 
 
@@ -225,3 +226,26 @@ def test_landing_delay_carries_the_front_across_buckets(spark):
                                              "max_delay_s": 60.0, "late_over_1m": 0, "late_over_1h": 0,
                                              "late_over_1d": 0}
     assert got[d - dt.timedelta(days=1)]["late_over_1d"] == 1
+
+
+def test_alert_lifetimes_per_category(spark):
+    t0 = dt.datetime(2026, 3, 5, 12, 0, 0)
+    m = dt.timedelta(minutes=1)
+    rows = [
+        ("c1", t0, -70.6, -33.4, "ROAD_CLOSED", None, "", "x", "y"),
+        ("c1", t0 + 30 * m, -70.6, -33.4, "ROAD_CLOSED", None, "", "x", "y"),
+        ("c1", t0 + 30 * m, -70.6, -33.4, "ROAD_CLOSED", None, "", "x", "y"),  # replayed copy
+        ("c2", t0, -70.6, -33.4, "road_closed", None, "", "x", "y"),
+        ("a1", t0, -70.6, -33.4, "ACCIDENT", None, "", "x", "y"),
+        ("a1", t0 + 10 * m, -70.6, -33.4, "ACCIDENT", None, "", "x", "y"),
+        ("a1", t0 + 20 * m, -70.6, -33.4, "ACCIDENT", None, "", "x", "y"),
+        (None, t0, -70.6, -33.4, "ACCIDENT", None, "", "x", "y"),
+        ("no-id", t0 + 5 * m, -70.6, -33.4, "ACCIDENT", None, "", "x", "y"),
+    ]
+    got = {r["tipo"]: r.asDict() for r in ev.alert_lifetimes(_obs(spark, rows)).collect()}
+    assert got == {
+        "CORTE_RUTA": {"tipo": "CORTE_RUTA", "ids": 2, "single_sweep_ids": 1, "mean_sweeps": 1.5,
+                       "mean_minutes": 15.0, "max_minutes": 30.0},
+        "ACCIDENTE": {"tipo": "ACCIDENTE", "ids": 1, "single_sweep_ids": 0, "mean_sweeps": 3.0,
+                      "mean_minutes": 20.0, "max_minutes": 20.0},
+    }
