@@ -360,7 +360,7 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     bodies = fd.attach_bodies(fd.capture_log_scan(capture_log), payloads)
     accepted = fd.accepted_events(fd.normalize_events(fd.raw_items(bodies)))
     fresh = ig.new_feed_events(accepted, stored)
-    return ig.ingest_summary(capture_log, payloads, fresh, stored.count())
+    return ig.ingest_summary(capture_log, payloads, fresh, stored)
 
 
 # -- run-log files -----------------------------------------------------------
