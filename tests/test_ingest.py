@@ -65,10 +65,12 @@ def test_capture_counts_match_summary(spark, sf):
 
 
 def test_ingest_summary_starts_from_the_stored_size(spark):
-    capture_log = spark.createDataFrame([(-5, 1), (-5, 2), (3, 1), (9, 1)], "capture_id long, entry_seq long")
+    smallest = -(2 ** 63)
+    capture_log = spark.createDataFrame([(-5, 1), (-5, 2), (3, 1), (9, 1), (smallest, 1)],
+                                        "capture_id long, entry_seq long")
     payloads = spark.createDataFrame([(-5, "Norte"), (3, "Sur"), (3, "Centro")], "capture_id long, zone string")
-    new_events = spark.createDataFrame([(-5,), (-5,), (9,)], "capture_id long")
+    new_events = spark.createDataFrame([(-5,), (-5,), (9,), (smallest,)], "capture_id long")
     stored = spark.range(10)
     got = [tuple(r) for r in ig.ingest_summary(capture_log, payloads, new_events, stored, bucket_width=2)
            .orderBy("capture_id").collect()]
-    assert got == [(-5, "Norte", 2, 12), (3, "Centro", 0, 12), (9, None, 1, 13)]
+    assert got == [(smallest, None, 1, 11), (-5, "Norte", 2, 13), (3, "Centro", 0, 13), (9, None, 1, 14)]
