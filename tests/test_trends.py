@@ -249,3 +249,14 @@ def test_alert_lifetimes_per_category(spark):
         "ACCIDENTE": {"tipo": "ACCIDENTE", "ids": 1, "single_sweep_ids": 0, "mean_sweeps": 3.0,
                       "mean_minutes": 20.0, "max_minutes": 20.0},
     }
+
+
+def test_small_buckets_change_no_gap_or_delay(spark, sf):
+    """Bucket widths are an execution detail: tiny buckets give the same rows."""
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    reads = jobs._operational_reads(spark, sf)
+    assert rows(lk.key_reuse_gaps(reads, bucket_seconds=5)) == rows(lk.key_reuse_gaps(reads))
+    obs = spark.read.parquet(os.path.join(sf, "observations.parquet"))
+    assert rows(ev.landing_delay(obs, bucket_width=7)) == rows(ev.landing_delay(obs))
