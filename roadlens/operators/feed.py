@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.windows import previous_time
 from roadlens.operators.events import TEXT_LIMITS
 
 CAPTURE_MESSAGE_SCHEMA = (
@@ -235,3 +236,46 @@ def zone_coverage(zones: DataFrame, bodies: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("captures", "bodies", "items")],
         "first_capture", "last_capture",
     )
+
+
+def sweep_cadence(zones: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per catalogued zone: visits and the time between consecutive visits.
+
+    A visit is a capture with at least one fetched body; its zone and time
+    are those of its earliest fetch (a fetch that landed twice counts once).
+    Gaps are taken in visit time order (capture id breaks ties) from
+    time-bucketed windows (``previous_time``), so a zone holding most visits
+    is not ordered in one task. Zones never visited get 0 visits and nulls.
+    """
+    visits = distinct_payloads(payloads).groupBy("capture_id").agg(
+        F.min_by("zone", F.struct("captured_at", "zone")).alias("zone"), F.min("captured_at").alias("visit_at"))
+    timed = previous_time(visits, ["zone"], "visit_at", "capture_id", bucket_seconds=6 * 3600)
+    gap_min = (F.unix_micros(F.col("visit_at").cast("timestamp")) - F.col("previous_us")) / F.lit(60_000_000.0)
+    per_zone = timed.withColumn("_gap", gap_min).groupBy("zone").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.min("visit_at").alias("first_visit"),
+        F.max("visit_at").alias("last_visit"),
+        F.avg("_gap").alias("mean_gap_min"),
+        F.max("_gap").alias("max_gap_min"),
+    )
+    return zones.select("zone").join(per_zone, "zone", "left").select(
+        "zone", F.coalesce(F.col("visits"), F.lit(0)).cast("bigint").alias("visits"),
+        "first_visit", "last_visit", "mean_gap_min", "max_gap_min")
+
+
+SWEEP_CADENCE_SQL = """
+WITH v AS (
+  SELECT capture_id, arg_min(zone, (captured_at, zone)) AS zone, min(captured_at) AS visit_at
+  FROM (SELECT DISTINCT * FROM payloads) GROUP BY capture_id),
+g AS (
+  SELECT zone, visit_at,
+    (epoch_us(visit_at) - lag(epoch_us(visit_at)) OVER (PARTITION BY zone ORDER BY visit_at, capture_id))
+      / 60000000.0 AS gap
+  FROM v),
+z AS (
+  SELECT zone, count(*) AS visits, min(visit_at) AS first_visit, max(visit_at) AS last_visit,
+    avg(gap) AS mean_gap_min, max(gap) AS max_gap_min
+  FROM g GROUP BY zone)
+SELECT c.zone, coalesce(z.visits, 0) AS visits, z.first_visit, z.last_visit, z.mean_gap_min, z.max_gap_min
+FROM zones c LEFT JOIN z ON c.zone = z.zone
+"""

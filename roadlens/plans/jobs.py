@@ -303,6 +303,10 @@ def zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.zone_coverage(zones, attach_bodies(spark, tables_dir))
 
 
+def sweep_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.sweep_cadence(tb.read_table(spark, tables_dir, tb.ZONES), tb.read_table(spark, tables_dir, tb.PAYLOADS))
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = fd.accepted_events(normalize_events(spark, tables_dir))
     admitted = ig.insert_if_absent(accepted, stored_events(spark, tables_dir))

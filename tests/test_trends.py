@@ -15,6 +15,7 @@ from conftest import tables_dir
 from frames import assert_same_rows, duck
 from roadlens.functions.windows import previous_time
 from roadlens.operators import events as ev
+from roadlens.operators import feed as fd
 from roadlens.operators import incidents as inc
 from roadlens.operators import lookups as lk
 from roadlens.plans import jobs
@@ -26,6 +27,7 @@ ORACLES = [
     ("cache_key_reuse_gaps", lk.KEY_REUSE_GAPS_SQL),
     ("landing_delay", ev.LANDING_DELAY_SQL),
     ("alert_lifetimes", ev.ALERT_LIFETIMES_SQL),
+    ("sweep_cadence", fd.SWEEP_CADENCE_SQL),
 ]
 
 
@@ -260,3 +262,22 @@ def test_small_buckets_change_no_gap_or_delay(spark, sf):
     assert rows(lk.key_reuse_gaps(reads, bucket_seconds=5)) == rows(lk.key_reuse_gaps(reads))
     obs = spark.read.parquet(os.path.join(sf, "observations.parquet"))
     assert rows(ev.landing_delay(obs, bucket_width=7)) == rows(ev.landing_delay(obs))
+
+
+def test_sweep_cadence_gaps_across_buckets(spark):
+    t0 = dt.datetime(2026, 3, 2, 6, 0, 0)
+    h = dt.timedelta(hours=1)
+    zones = spark.createDataFrame([("Norte", "-33.4", "-70.6"), ("Sur", "-33.5", "-70.6")],
+                                  "zone string, lat string, lon string")
+    payloads = spark.createDataFrame([
+        (1, 1, "r1", "Norte", t0, "{}"),
+        (1, 1, "r1", "Norte", t0, "{}"),                # fetch landed twice
+        (1, 2, "r2", "Norte", t0 + 0.1 * h, "{}"),      # same visit, later fetch
+        (2, 1, "r1", "Norte", t0 + 9 * h, "{}"),        # two 6-hour buckets later
+        (3, 1, "r1", "Norte", t0 + 10 * h, "{}"),
+    ], "capture_id long, entry_seq long, request_id string, zone string, captured_at timestamp_ntz, body string")
+    got = {r["zone"]: r.asDict() for r in fd.sweep_cadence(zones, payloads).collect()}
+    assert got["Norte"] == {"zone": "Norte", "visits": 3, "first_visit": t0, "last_visit": t0 + 10 * h,
+                            "mean_gap_min": 300.0, "max_gap_min": 540.0}
+    assert got["Sur"] == {"zone": "Sur", "visits": 0, "first_visit": None, "last_visit": None,
+                          "mean_gap_min": None, "max_gap_min": None}
