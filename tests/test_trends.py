@@ -19,6 +19,7 @@ from roadlens.operators import feed as fd
 from roadlens.operators import incidents as inc
 from roadlens.operators import lookups as lk
 from roadlens.plans import jobs
+from roadlens.sources import tables as tb
 
 ORACLES = [
     ("street_hotspots_by_hour", inc.STREET_HOTSPOTS_BY_HOUR_SQL),
@@ -258,7 +259,7 @@ def test_small_buckets_change_no_gap_or_delay(spark, sf):
     def rows(df):
         return sorted(map(tuple, df.collect()), key=repr)
 
-    reads = jobs._operational_reads(spark, sf)
+    reads = tb.access_log(spark, sf, where=F.col("workload") == "operational").select("run", "seq", "key", "ts")
     assert rows(lk.key_reuse_gaps(reads, bucket_seconds=5)) == rows(lk.key_reuse_gaps(reads))
     obs = spark.read.parquet(os.path.join(sf, "observations.parquet"))
     assert rows(ev.landing_delay(obs, bucket_width=7)) == rows(ev.landing_delay(obs))
