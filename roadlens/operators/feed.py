@@ -242,12 +242,14 @@ def sweep_cadence(zones: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per catalogued zone: visits and the time between consecutive visits.
 
     A visit is a capture with at least one fetched body; its zone and time
-    are those of its earliest fetch (a fetch that landed twice counts once).
+    are those of its earliest fetch. A fetch that landed twice does not
+    change that minimum, so no dedup is needed and the scan reads only the
+    capture id, zone and time, never the bodies.
     Gaps are taken in visit time order (capture id breaks ties) from
     time-bucketed windows (``previous_time``), so a zone holding most visits
     is not ordered in one task. Zones never visited get 0 visits and nulls.
     """
-    visits = distinct_payloads(payloads).groupBy("capture_id").agg(
+    visits = payloads.groupBy("capture_id").agg(
         F.min_by("zone", F.struct("captured_at", "zone")).alias("zone"), F.min("captured_at").alias("visit_at"))
     timed = previous_time(visits, ["zone"], "visit_at", "capture_id", bucket_seconds=6 * 3600)
     gap_min = (F.unix_micros(F.col("visit_at").cast("timestamp")) - F.col("previous_us")) / F.lit(60_000_000.0)
