@@ -50,10 +50,16 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def attach_bodies(responses: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Each feed response with its fetched body; unfetched responses drop out."""
-    return responses.select("capture_id", "entry_seq", "request_id").join(
-        distinct_payloads(payloads), ["capture_id", "entry_seq", "request_id"], "inner"
-    ).select("capture_id", "entry_seq", "request_id", "zone", "captured_at", "body")
+    """Each feed response with its fetched body; unfetched responses drop out.
+
+    Exact repeats of a payload row count once. Responses are unique per
+    (capture_id, entry_seq), so the repeats are removed after the join: the
+    join already hash-partitions the rows by the fetch keys, which also
+    groups whole-row repeats, so the bodies are shuffled once, not twice.
+    """
+    joined = responses.select("capture_id", "entry_seq", "request_id").join(
+        payloads, ["capture_id", "entry_seq", "request_id"], "inner")
+    return joined.select("capture_id", "entry_seq", "request_id", "zone", "captured_at", "body").distinct()
 
 
 def _path(key: str) -> str:
