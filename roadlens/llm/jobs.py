@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_bpe, language_id, secret_scan, token_counts, url_filter
+from roadlens.llm import byte_bpe, language_id, near_duplicates, secret_scan, token_counts, url_filter
 from roadlens.sources.tables import read_table
 
 
@@ -33,6 +33,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page's url is let into the corpus."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
