@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_bpe, language_id, near_duplicates, secret_scan, token_counts, url_filter
+from roadlens.llm import byte_bpe, decontamination, language_id, near_duplicates, secret_scan, token_counts, url_filter
 from roadlens.sources.tables import read_table
 
 
@@ -38,6 +38,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or edited."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page's url is let into the corpus."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
