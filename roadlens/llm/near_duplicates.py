@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.hashing import BASE, mix, shingles, utf8_slices
-from roadlens.llm.storage import stored
+from roadlens.llm.storage import likely_in, stored
 from roadlens.operators.spatial import connected_components
 
 SHINGLE_WORDS = 5
@@ -81,12 +81,19 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, bytes long, set_id long, signature binary")
 
 
-def buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """(bucket, set_id): one row for each chunk and each value of it that may differ."""
+def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) edges that connect all sets which meet in a bucket.
+
+    There is one bucket for each chunk and each value of it that may differ.
+    Sets that meet within a batch are connected on the spot, so a bucket that
+    holds a large part of all sets leaves each batch as one row. The rest is one
+    shuffle by bucket, where each set is connected to the one before it.
+    """
     bounds = chunk_bounds(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch["set_id"].to_numpy()
             values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, SIGNATURE_VALUES)
             for low, high in zip(bounds[:-1], bounds[1:], strict=True):
                 for wrong in range(low, high):
@@ -94,18 +101,18 @@ def buckets(sets: DataFrame, percent: int) -> DataFrame:
                     for k in range(low, high):
                         if k != wrong:
                             key = mix(key * np.uint64(BASE) + values[:, k])
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch["set_id"]], ["bucket", "set_id"])
-
-    return sets.select("set_id", "signature").mapInArrow(run, "bucket long, set_id long")
+                    _, first, group = np.unique(key, return_index=True, return_inverse=True)
+                    met = ids[first[group]]
+                    # Finished edges need no bucket; a place of their own spreads them.
+                    key = np.where(met == ids, key, mix(key ^ ids.view(np.uint64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids), pa.array(met)],
+                                                     ["bucket", "set_id", "met"])
 
-
-def candidate_edges(index: DataFrame) -> DataFrame:
-    """(src, dst) edges that connect all nodes of each bucket through its smallest."""
-    crowded = stored(index.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"),
-                                                 F.count("*").alias("n")).filter("low < high"), "crowded-buckets")
-    pairs = crowded.select(F.col("low").alias("src"), F.col("high").alias("dst"))
-    more = index.join(crowded.filter("n > 2").select("bucket", "low"), "bucket").filter("low < set_id")
-    return pairs.unionByName(more.select(F.col("low").alias("src"), F.col("set_id").alias("dst"))).distinct()
+    met = sets.select("set_id", "signature").mapInArrow(run, "bucket long, set_id long, met long")
+    before = F.lag("set_id").over(Window.partitionBy("bucket").orderBy("set_id"))
+    return (met.withColumn("_before", before)
+            .select(F.when(F.col("met") == F.col("set_id"), F.col("_before")).otherwise(F.col("met")).alias("src"),
+                    F.col("set_id").alias("dst")).filter("src is not null").distinct())
 
 
 def linked_components(sizes: np.ndarray, row: np.ndarray, values: np.ndarray, labels: np.ndarray,
@@ -186,7 +193,7 @@ def link_groups(parts: DataFrame, sets: DataFrame, docs: DataFrame, percent: int
     dealt = stored(members.join(blocks, "label").select(
         F.col("label").alias("part"), F.col("v").alias("set_id"), "rep", "copies", "blocks",
         F.pmod(F.xxhash64("v"), F.col("blocks")).alias("block")), "candidate-groups")
-    texts = docs.select(F.col("doc_id").alias("rep"), "text")
+    texts = likely_in(docs.select(F.col("doc_id").alias("rep"), "text"), dealt, "rep")
     texts = stored(dealt.select("rep", "set_id", "part", "copies", "blocks", "block").join(texts, "rep"), "candidate-texts")
     everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     common = Window.partitionBy("part").orderBy(F.desc("copies"), "set_id")
@@ -225,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, block_bytes: int = BLOCK
     sets = stored(prints.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("bytes").alias("bytes"),
         F.first("signature").alias("signature")), "shingle-sets")
-    parts = connected_components(candidate_edges(buckets(sets, percent)))
+    parts = connected_components(candidate_edges(sets, percent))
     links = link_groups(parts, sets, docs, percent, block_bytes)
     component = stored(sets.select("set_id", "rep").join(links.withColumnsRenamed({"v": "set_id"}), "set_id", "left")
                        .withColumn("label", F.coalesce("label", "set_id")), "components")
@@ -234,3 +241,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, block_bytes: int = BLOCK
     return (prints.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all their columns, one for each component of
+    near-duplicates: the one with the smallest doc_id. Rows without a doc_id and
+    texts without words stay; of fully repeated documents one row stays."""
+    kept = stored(near_duplicates(docs, percent).filter("kept and doc_id is not null").select("doc_id").distinct(), "kept-ids")
+    copy = Window.partitionBy("doc_id", "_text").orderBy(F.lit(0))
+    named = docs.join(kept, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    once = named.withColumn("_copy", F.row_number().over(copy)).filter("_copy = 1").select(*docs.columns)
+    return once.unionByName(docs.filter("doc_id is null"))
