@@ -9,6 +9,7 @@ changed, missing and added words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -123,31 +124,21 @@ def rare_seeds(items: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
     return wanted
 
 
-def _leaks(docs: DataFrame, ids: list[int | None], items: list[np.ndarray], least: float) -> DataFrame:
-    wanted = rare_seeds(items, _count_seeds(docs, items))
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = Seeds(items, wanted)
-        for batch in batches:
-            rows = []
-            for base, data, offsets in utf8_slices(batch["text"]):
-                hashes, first, places, found = seeds.hits(data, offsets)
-                begins: dict[tuple[int, int], set[int]] = {}
-                after = np.searchsorted(seeds.gram, seeds.gram[found], "right")
-                row_of = np.searchsorted(first, places, "right") - 1
-                for at, row, low, high in zip(*(x.tolist() for x in (places, row_of, found, after)), strict=True):
-                    for k in range(low, high):
-                        begins.setdefault((row, int(seeds.item[k])), set()).add(at - int(seeds.place[k]))
-                for (row, item), diagonals in begins.items():
-                    best = _best_passage(items[item], hashes[first[row]:first[row + 1]], sorted(d - first[row] for d in diagonals))
-                    if best[0] >= least:
-                        rows.append((batch["doc_id"][base + row].as_py(), ids[item], *best))
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["doc_id", "item_id", "score", "end_word"])
-
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, item_id long, score double, end_word long")
+def _matches(texts: pa.Array, seeds: Seeds, items: list[np.ndarray], least: float) -> Iterator[tuple[int, int, float, int]]:
+    """(row, item, score, end word) of every item found in a column of texts."""
+    for base, data, offsets in utf8_slices(texts):
+        hashes, first, places, found = seeds.hits(data, offsets)
+        after = np.searchsorted(seeds.gram, seeds.gram[found], "right")
+        row_of = np.searchsorted(first, places, "right") - 1
+        begins: dict[tuple[int, int], set[int]] = {}
+        for at, row, low, high in zip(*(x.tolist() for x in (places, row_of, found, after)), strict=True):
+            for k in range(low, high):
+                begins.setdefault((row, int(seeds.item[k])), set()).add(at - int(seeds.place[k]))
+        for (row, item), diagonals in begins.items():
+            text = hashes[first[row]:first[row + 1]]
+            score, end = _best_passage(items[item], text, sorted(d - int(first[row]) for d in diagonals))
+            if score >= least:
+                yield base + row, item, score, end
 
 
 def _best_passage(item: np.ndarray, text: np.ndarray, diagonals: list[int]) -> tuple[float, int]:
@@ -166,6 +157,16 @@ def _best_passage(item: np.ndarray, text: np.ndarray, diagonals: list[int]) -> t
     return best
 
 
+def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[tuple[list[int | None], list[np.ndarray], np.ndarray]]:
+    """(ids, word hashes, wanted seeds) of the items of each pass."""
+    items = benchmark.select("item_id", "text").filter(F.length("text") > 0)
+    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    for k in range(passes):
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
+        hashes = _word_hashes([r["text"] for r in rows])
+        yield [r["item_id"] for r in rows], hashes, rare_seeds(hashes, _count_seeds(docs, hashes))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK_SCORE) -> DataFrame:
     """(doc_id, item_id, score, end_word) of every text that holds a test item.
 
@@ -175,11 +176,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK_SCORE)
     of either table are reported each. Items are compared in passes of
     ITEMS_PER_PASS, so what each task holds does not grow with the benchmark.
     """
-    items = benchmark.select("item_id", "text").filter(F.length("text") > 0)
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    out = None
-    for k in range(passes):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        found = _leaks(docs, [r["item_id"] for r in rows], _word_hashes([r["text"] for r in rows]), least)
-        out = found if out is None else out.unionByName(found)
-    return out
+
+    def scan(ids: list[int | None], items: list[np.ndarray], wanted: np.ndarray) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seeds = Seeds(items, wanted)
+            for batch in batches:
+                rows, item, score, end = list(zip(*_matches(batch["text"], seeds, items, least), strict=True)) or [[]] * 4
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array([ids[i] for i in item], pa.int64()),
+                     pa.array(score, pa.float64()), pa.array(end, pa.int64())], ["doc_id", "item_id", "score", "end_word"])
+
+        return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, item_id long, score double, end_word long")
+
+    return reduce(DataFrame.unionByName, (scan(*one) for one in _passes(docs, benchmark)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK_SCORE) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that hold no test item."""
+
+    def clean(kept: DataFrame, one: tuple[list[int | None], list[np.ndarray], np.ndarray]) -> DataFrame:
+        _, items, wanted = one
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seeds = Seeds(items, wanted)
+            for batch in batches:
+                keep = np.ones(batch.num_rows, dtype=bool)
+                keep[[match[0] for match in _matches(batch["text"], seeds, items, least)]] = False
+                yield batch.filter(pa.array(keep))
+
+        return kept.mapInArrow(run, kept.schema)
+
+    return reduce(clean, _passes(docs, benchmark), docs)

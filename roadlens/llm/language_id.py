@@ -63,8 +63,8 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUA
     ``docs_per_language`` documents with the smallest hashes of their ids are
     read whole. The result has PROFILE_SIZE numbers per language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = labelled.select("doc_id", "text", "lang").dropna()
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (usable.select("doc_id", "lang").withColumn("_place", F.row_number().over(order))
               .filter(F.col("_place") <= docs_per_language).select("doc_id", "lang").distinct())
 
@@ -131,6 +131,19 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def with_known_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in some
+    language: null texts and texts without any letter go."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Profiles(profiles)
+        for batch in batches:
+            keep = [known.nearest(text.as_py() or "")[0] != UNDETERMINED for text in batch["text"]]
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """True for the quarter of documents that no profile is learned from, so
     accuracy can be measured on them. A null id is not held out."""
