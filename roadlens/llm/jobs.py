@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import byte_bpe, decontamination, language_id, near_duplicates, secret_scan, token_counts, url_filter
+from roadlens.llm import (
+    byte_bpe,
+    decontamination,
+    embedding_duplicates,
+    language_id,
+    near_duplicates,
+    secret_scan,
+    token_counts,
+    url_filter,
+)
 from roadlens.sources.tables import read_table
 
 
@@ -43,6 +52,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of embeddings with a cosine of at least 0.9, whatever their labels."""
+    return embedding_duplicates.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page's url is let into the corpus."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
