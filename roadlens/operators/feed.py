@@ -29,15 +29,27 @@ ABSENT_CITY = "Santiago"
 JAM_TYPE = "JAM"
 
 
+def json_document(text: Column) -> Column:
+    """The text as one JSON value (VARIANT), or null if it isn't exactly one.
+
+    The parser ignores what follows the first value, so the text is parsed as
+    the only element of an array, where anything left over is an error.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    elements = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(F.size(elements) == 1, F.get(elements, 0))
+
+
 def capture_log_scan(capture_log: DataFrame) -> DataFrame:
     """Feed response entries of the capture log with their request ids.
 
-    Unparseable entries parse to null and simply fail the tests.
+    Entries that are not valid JSON are left out.
     """
     msg = F.from_json(F.col("message"), CAPTURE_MESSAGE_SCHEMA)["message"]
-    parsed = capture_log.select("capture_id", "entry_seq", msg.alias("m"))
+    parsed = capture_log.select("capture_id", "entry_seq", msg.alias("m"),
+                                json_document(F.col("message")).isNotNull().alias("_valid"))
     return parsed.filter(
-        (F.col("m.method") == F.lit(FEED_METHOD))
+        F.col("_valid") & (F.col("m.method") == F.lit(FEED_METHOD))
         & F.col("m.params.response.url").contains(FEED_URL_PART)
         & F.col("m.params.requestId").isNotNull()
     ).select("capture_id", "entry_seq", F.col("m.params.requestId").alias("request_id"),
@@ -78,7 +90,7 @@ def _array_state(doc: Column, key: str) -> tuple[Column, Column]:
 
 def with_body_shape(bodies: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``valid`` and the state and size of both arrays."""
-    doc = F.try_parse_json(F.col("body"))
+    doc = json_document(F.col("body"))
     looks_like_object = F.regexp_like(F.col("body"), F.lit(r"^[ \t\r\n]*\{"))
     staged = bodies.withColumn("doc", F.when(looks_like_object, doc))
     a_state, a_arr = _array_state(F.col("doc"), "alerts")

@@ -45,10 +45,10 @@ def run_log_scan(lines: DataFrame) -> DataFrame:
     parsed = data.select(
         "file_name", "line_no", "_headers_so_far",
         F.size(fields).alias("_n"),
-        fields[0].alias("clock"),
-        fields[1].try_cast("double").alias("seconds_elapsed"),
-        _to_long(fields[2]).alias("total_queries"),
-        fields[3].try_cast("double").alias("hit_rate"),
+        F.get(fields, 0).alias("clock"),
+        F.get(fields, 1).try_cast("double").alias("seconds_elapsed"),
+        _to_long(F.get(fields, 2)).alias("total_queries"),
+        F.get(fields, 3).try_cast("double").alias("hit_rate"),
         F.when(F.size(fields) >= 5, F.get(fields, 4).try_cast("double")).alias("avg_latency_ms"),
     )
     data_order = Window.partitionBy("file_name").orderBy("line_no")
@@ -106,10 +106,14 @@ def run_final_metrics(scanned: DataFrame) -> DataFrame:
 
 def latency_chart_series(scanned: DataFrame, window_rows: int = 10) -> DataFrame:
     """Five-column files only; each segment's latency smoothed by a rolling
-    mean over the current and up to ``window_rows - 1`` previous lines."""
-    not_five = F.coalesce(F.col("layout") != F.lit("five"), F.lit(True))
-    four_column_files = scanned.filter(not_five).select("file_name").distinct()
-    five = scanned.join(four_column_files, "file_name", "left_anti")
+    mean over the current and up to ``window_rows - 1`` previous lines.
+
+    A file has the layout of its first data line. A line cut off later on is
+    left out alone.
+    """
+    first = scanned.groupBy("file_name").agg(F.min_by("layout", "line_no").alias("_layout"))
+    five_column_files = first.filter(F.col("_layout") == F.lit("five")).select("file_name")
+    five = scanned.join(five_column_files, "file_name", "left_semi").filter(F.col("layout") == F.lit("five"))
     w = (Window.partitionBy("file_name", "segment").orderBy("seconds_elapsed", "line_no")
          .rowsBetween(-(window_rows - 1), 0))
     run = F.upper(F.col("stem"))

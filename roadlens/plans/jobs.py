@@ -245,13 +245,13 @@ def ttl_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.ttl_hit_rate(served)
 
 
-def published_report_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lk.published_report_state(tb.keyed_entries(spark, tables_dir))
+def published_report_state(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return lk.published_report_state(tb.keyed_entries(spark, tables_dir, published))
 
 
-def report_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_lookup(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
     requests = tb.access_log(spark, tables_dir, where=F.col("workload") == F.lit(tm.ANALYTICAL))
-    return lk.report_lookup(requests, tb.keyed_entries(spark, tables_dir))
+    return lk.report_lookup(requests, tb.keyed_entries(spark, tables_dir, published))
 
 
 def report_serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -424,14 +424,18 @@ def incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_stored_reports(spark: SparkSession, reports_root: str, store: str) -> DataFrame:
     """Publish every stored, non-empty report; returns the entries written."""
     values = pb.published_values(pb.read_reports(spark, reports_root))
-    pb.publish_reports(values, store, datetime.now(timezone.utc))
-    return spark.read.parquet(store).select("key", "value").join(values.select("key", "rows"), "key")
+    written_at = datetime.now(timezone.utc)
+    pb.publish_reports(values, store, written_at)
+    written = spark.read.parquet(store).filter(F.col("written_at") == F.lit(written_at))
+    return written.select("key", "value").join(values.select("key", "rows"), "key")
 
 
-def report_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_publish(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Publish the three reports to the key/value table at ``store`` (by default
+    a new one). Lookups that are given the same ``store`` see them at once."""
     run = new_run_folder(spark, "report_publish")
     store_reports(spark, _exported_incidents(spark, tables_dir, run), f"{run}/reports")
-    return publish_stored_reports(spark, f"{run}/reports", f"{run}/keyed_entries")
+    return publish_stored_reports(spark, f"{run}/reports", store or f"{run}/keyed_entries")
 
 
 def export_search_documents(spark: SparkSession, incidents_csv: str, out: str) -> DataFrame:

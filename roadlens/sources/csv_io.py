@@ -17,6 +17,7 @@ _EMPTY_MARK = "\u0000"
 
 _WRITE_OPTIONS = {
     "header": "false",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
@@ -27,6 +28,7 @@ _WRITE_OPTIONS = {
 
 _READ_OPTIONS = {
     "header": "false",
+    "lineSep": "\n",  # else guessed from the first record, whose text may hold a carriage return
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",

@@ -49,8 +49,11 @@ def access_log(spark: SparkSession, base_dir: str, where: Column | None = None)
     return log.dropDuplicates(["run", "seq"])
 
 
-def keyed_entries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, KEYED_ENTRIES)
+def keyed_entries(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
+    """Writes to the key/value store; with those published to the table at
+    ``published``, which replace earlier entries of their keys by being later."""
+    landed = read_table(spark, base_dir, KEYED_ENTRIES)
+    return landed if published is None else landed.unionByName(spark.read.parquet(published))
 
 
 def zone_catalog(zones: DataFrame) -> DataFrame:
