@@ -12,6 +12,7 @@ from roadlens.llm import (
     embedding_duplicates,
     language_id,
     near_duplicates,
+    repeated_passages,
     secret_scan,
     token_counts,
     url_filter,
@@ -57,6 +58,11 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     return embedding_duplicates.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages seen earlier are cut out."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page's url is let into the corpus."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
