@@ -159,9 +159,25 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """(doc_id, ids, decoded) of every row: what ``encode`` and then ``decode``
+    give, in one pass and with one vocabulary in memory for each task."""
+    path = ranks_path or default_ranks_path()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = vocabulary(path)
+        for batch in batches:
+            ids = [bpe.encode(text.as_py() or "") for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.binary())],
+                ["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded binary")
+
+
 def round_trip_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Per document its token count and SHA-256 digests of its ids and of the
     text decoded from them, to compare vocabularies or verify a stored corpus."""
-    return decode(encode(docs, ranks_path), ranks_path).select(
+    return encode_and_decode(docs, ranks_path).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # Words are runs of bytes other than space and 0x09-0x0D; A-Z count as a-z.
 _LOWER = np.arange(256, dtype=np.uint8)

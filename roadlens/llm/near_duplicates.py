@@ -35,7 +35,7 @@ SIGNATURE_VALUES = 64
 DEVIATIONS = 4.5
 # Text that one task compares at a time, and texts shared by all blocks of a
 # group that is larger.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 PIVOTS = 8
 
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 1 << 63, SIGNATURE_VALUES, dtype=np.uint64) | np.uint64(1)

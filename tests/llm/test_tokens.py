@@ -7,7 +7,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadlens.llm.byte_bpe import SPLIT_PATTERN, merge_piece, round_trip_digests, vocabulary
+from roadlens.llm.byte_bpe import SPLIT_PATTERN, decode, encode, encode_and_decode, merge_piece, round_trip_digests, vocabulary
 from roadlens.llm.token_counts import CountTree, build_trees, redacted_counts
 
 # Characters on which pre-token boundaries turn, next to plain ones.
@@ -46,6 +46,8 @@ def test_round_trip_digests_of_odd_rows(spark, make_docs, ranks_path):
     assert {(2, 0), (3, 0)} <= sizes and len(got) == 5
     assert {d for _, _, d in got} == {hashlib.sha256((t or "").encode()).hexdigest() for _, t in rows}
     assert round_trip_digests(make_docs([]), ranks_path).count() == 0
+    one_pass, two_passes = encode_and_decode(make_docs(rows), ranks_path), decode(encode(make_docs(rows), ranks_path), ranks_path)
+    assert sorted(map(str, one_pass.collect())) == sorted(map(str, two_passes.collect()))
 
 
 def test_edits_keep_tree_equal_to_full_count(ranks_path):
