@@ -37,7 +37,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to."""
-    return byte_bpe.decode(byte_bpe.encode(docs)).select(
+    return byte_bpe.encode_and_decode(docs).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
