@@ -9,11 +9,11 @@ text is never tokenized again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from roadlens.llm.byte_bpe import ByteBpe, default_ranks_path, vocabulary
@@ -24,13 +24,12 @@ CONTEXT = 2
 
 # Personal data that cleaning replaces: e-mail addresses, payment card
 # numbers (13 to 19 digits) and phone numbers such as (212) 555-0100.
+# A text without the sign beside a pattern needs no search for it.
 PERSONAL_DATA = {
-    "<email>": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "<card>": r"(?<!\d)\d{13,19}(?!\d)",
-    "<phone>": r"\(\d{3}\) \d{3}-\d{4}",
+    "<email>": ("@", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")),
+    "<card>": ("", re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")),
+    "<phone>": ("(", re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}")),
 }
-_ANY = regex.compile("|".join(f"({p})" for p in PERSONAL_DATA.values()))
-_MARKS = list(PERSONAL_DATA)
 
 
 class CountTree:
@@ -116,8 +115,15 @@ def leaf_sums(text: str, bpe: ByteBpe) -> np.ndarray:
 
 def personal_data_edits(text: str) -> list[tuple[int, int, str]]:
     """(start, end, replacement) of every piece of personal data, last first,
-    so that earlier positions stay valid while the edits are applied."""
-    return [(m.start(), m.end(), _MARKS[m.lastindex - 1]) for m in _ANY.finditer(text)][::-1]
+    so that earlier positions stay valid while the edits are applied. Of
+    overlapping pieces the leftmost counts."""
+    found = sorted((m.start(), m.end(), mark) for mark, (sign, pattern) in PERSONAL_DATA.items() if sign in text
+                   for m in pattern.finditer(text))
+    edits: list[tuple[int, int, str]] = []
+    for start, end, mark in found:
+        if not edits or start >= edits[-1][1]:
+            edits.append((start, end, mark))
+    return edits[::-1]
 
 
 def build_trees(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
