@@ -48,6 +48,16 @@ def dedup_source_id(observations: DataFrame) -> DataFrame:
     return first_per_key(valid, ["source_id"], ["ingest_seq"], keep_null_key="source_id")
 
 
+def stored_ids(observations: DataFrame) -> DataFrame:
+    """The source id of every stored event, null ones included.
+
+    Which row of an id is stored doesn't matter here, so no rows are ordered.
+    """
+    own_row = F.when(F.col("source_id").isNull(), F.col("ingest_seq"))
+    return observations.filter(fits_event_table(observations)).select(
+        "source_id", own_row.alias("_row")).distinct().select("source_id")
+
+
 def count_events(stored: DataFrame) -> DataFrame:
     return stored.agg(F.count(F.lit(1)).alias("events"))
 

@@ -9,9 +9,11 @@ to absent keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.functions.geo import haversine_m
+from roadlens.functions.text import UNNAMED_STREET, default_if_empty
 from roadlens.functions.windows import previous_time
 from roadlens.operators.events import TEXT_LIMITS
 
@@ -299,3 +301,62 @@ z AS (
 SELECT c.zone, coalesce(z.visits, 0) AS visits, z.first_visit, z.last_visit, z.mean_gap_min, z.max_gap_min
 FROM zones c LEFT JOIN z ON c.zone = z.zone
 """
+
+
+def visit_outcomes(captures: DataFrame, capture_log: DataFrame, payloads: DataFrame) -> DataFrame:
+    """How far collection got at every visit, and how long its zone had gone without data.
+
+    ``outcome`` is the first step that failed: no_log, no_feed, no_body,
+    malformed or empty; else items. ``gap_min`` counts from the zone's previous
+    visit, ``stale_min`` from its latest earlier visit that brought items. Visits
+    are one small row each, so a zone's whole history is ordered in one task.
+    """
+    responses = capture_log_scan(capture_log)
+    logged = capture_log.select("capture_id").distinct().withColumn("_logged", F.lit(True))
+    answered = responses.select("capture_id").distinct().withColumn("_answered", F.lit(True))
+    fetched = with_body_shape(attach_bodies(responses, payloads)).groupBy("capture_id").agg(
+        F.max("valid").alias("_valid"), F.sum(F.col("n_alerts") + F.col("n_jams")).alias("_items"))
+    outcome = (F.when(F.col("_logged").isNull(), F.lit("no_log")).when(F.col("_answered").isNull(), F.lit("no_feed"))
+               .when(F.col("_valid").isNull(), F.lit("no_body")).when(~F.col("_valid"), F.lit("malformed"))
+               .when(F.col("items") == 0, F.lit("empty")).otherwise(F.lit("items")))
+    visits = (captures.select("capture_id", "zone", "started_at").join(logged, "capture_id", "left")
+              .join(answered, "capture_id", "left").join(fetched, "capture_id", "left")
+              .withColumn("items", F.coalesce("_items", F.lit(0)).cast("bigint")).withColumn("outcome", outcome)
+              .withColumn("_at", F.unix_micros(F.col("started_at").cast("timestamp"))))
+    in_order = Window.partitionBy("zone").orderBy("started_at", "capture_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    with_items = F.last(F.when(F.col("outcome") == "items", F.col("_at")), ignorenulls=True).over(earlier)
+    return visits.select(
+        "capture_id", "zone", "started_at", "outcome", "items",
+        ((F.col("_at") - F.lag("_at").over(in_order)) / 60e6).alias("gap_min"),
+        ((F.col("_at") - with_items) / 60e6).alias("stale_min"))
+
+
+def _number(item: Column, path: str) -> Column:
+    """The JSON number at ``path``; null for anything else, numbers in quotes included."""
+    kind = F.schema_of_variant(F.try_variant_get(item, path, "variant"))
+    return F.when(~kind.isin("STRING", "BOOLEAN", "VOID"), F.try_variant_get(item, path, "double"))
+
+
+def jam_severity(items: DataFrame) -> DataFrame:
+    """Per street, how long and how slow its reported jams were.
+
+    A jam's queue is the length of its line in metres; vertices without a point
+    are passed over. The mean speed weighs every sighting by its queue.
+    """
+    vertices = F.transform(F.try_variant_get("item_v", F.lit(_path("line")), "array<variant>"),
+                           lambda v: F.struct(_number(v, "$['x']").alias("x"), _number(v, "$['y']").alias("y")))
+    line = F.filter(vertices, lambda v: v["x"].isNotNull() & v["y"].isNotNull())
+    steps = F.transform("_line", lambda v, i: F.when(i > 0, haversine_m(
+        F.get("_line", i - 1)["y"], F.get("_line", i - 1)["x"], v["y"], v["x"])).otherwise(F.lit(0.0)))
+    jams = normalized_items(items.filter(F.col("kind") == "jam").withColumn("_line", line)).select(
+        default_if_empty(_text(F.col("item_v"), "street"), UNNAMED_STREET, strip=True).alias("calle"), "source_id",
+        F.coalesce(F.aggregate(steps, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)).alias("_queue"),
+        _number(F.col("item_v"), _path("speedKMH")).alias("_speed"))
+    weight = F.when(F.col("_speed").isNotNull() & (F.col("_queue") > 0), F.col("_queue"))
+    per_id = jams.groupBy("calle", "source_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_queue").alias("_longest"),
+        F.sum(weight * F.col("_speed")).alias("_speeds"), F.sum(weight).alias("_weights"))
+    return per_id.groupBy("calle").agg(
+        F.sum("_n").alias("sightings"), F.count("source_id").alias("jams"), F.max("_longest").alias("max_queue_m"),
+        (F.sum("_speeds") / F.sum("_weights")).alias("mean_speed_kmh"))

@@ -388,3 +388,48 @@ SELECT semana, comuna, tipo, total,
        THEN 100.0 * (total - prev) / prev END AS cambio_pct
 FROM j WHERE semana <= (SELECT max(semana) FROM w)
 """
+
+
+def start_time_report(incidents: DataFrame, item_starts: DataFrame) -> DataFrame:
+    """Incidents by the UTC day they began, and how late collection saw them.
+
+    ``incidents`` carries each incident's ``observed_at``. Incidents of unknown
+    start form groups with a null ``start_day``. ``moved`` counts those reported
+    under another day than the one they began on.
+    """
+    named = incidents.filter(F.col("id").isNotNull() & (F.col("id") != ""))
+    started = named.join(item_starts.select(F.col("source_id").alias("id"), "started_at"), "id", "left").withColumn(
+        "start_day", F.to_date("started_at"))
+    delay_us = F.unix_micros(F.col("observed_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
+    return started.groupBy("start_day", "comuna", F.col("tipo_incidente").alias("tipo")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("fecha") != F.col("start_day")).alias("moved"),
+        (F.avg(delay_us) / 60e6).alias("mean_delay_min"))
+
+
+START_TIME_REPORT_SQL = f"""
+WITH i AS (SELECT * FROM ({_incidents_sql(", observed_at")}) WHERE id IS NOT NULL AND id <> '')
+SELECT CAST(s.started_at AS DATE) AS start_day, i.comuna, i.tipo_incidente AS tipo, count(*) AS total,
+  count(*) FILTER (i.fecha <> CAST(s.started_at AS DATE)) AS moved,
+  avg(epoch_us(i.observed_at) - epoch_us(s.started_at)) / 60000000.0 AS mean_delay_min
+FROM i LEFT JOIN item_starts s ON i.id = s.source_id GROUP BY ALL
+"""
+
+
+def district_forecast(temporal: DataFrame, days: int = 7) -> DataFrame:
+    """Forecast of every district's incidents for the latest ``days`` dates and the next one.
+
+    A forecast is the mean of up to ``days`` dates before it, days without
+    incidents included, so every weekday weighs the same. Dates without an
+    earlier one have no forecast and no row.
+    """
+    daily = temporal.groupBy("comuna", "fecha").agg(F.sum("total").cast("bigint").alias("_total"))
+    span = temporal.agg(F.min("fecha").alias("_first"), F.max("fecha").alias("_last"))
+    every_day = (daily.select("comuna").distinct().join(F.broadcast(span))  # one row
+                 .select("comuna", "_first", "_last",
+                         F.explode(F.sequence("_first", F.date_add("_last", 1))).alias("fecha")))
+    before = Window.partitionBy("comuna").orderBy("fecha").rowsBetween(-days, -1)
+    filled = every_day.join(daily, ["comuna", "fecha"], "left").withColumn(
+        "actual", F.when(F.col("fecha") <= F.col("_last"), F.coalesce("_total", F.lit(0))))
+    return (filled.withColumn("forecast", F.avg("actual").over(before))
+            .filter((F.col("fecha") > F.date_sub("_last", days)) & (F.col("fecha") > F.col("_first")))
+            .select("comuna", "fecha", "actual", "forecast"))

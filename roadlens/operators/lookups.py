@@ -102,13 +102,17 @@ def published_report_state(entries: DataFrame) -> DataFrame:
 def report_lookup(requests: DataFrame, entries: DataFrame, bucket_seconds: int = 600) -> DataFrame:
     """Each analytical request answered from the report entry current at its
     time, one row per report row; no entry, undecodable or empty gives one
-    row of nulls."""
+    row of nulls.
+
+    Requests are matched to the time of an entry alone, and each entry is
+    decoded once, not once per request."""
     reqs = requests.select("run", "seq", F.col("key").alias("report"), "ts",
                            F.concat(F.lit(REPORT_PREFIX), F.col("key")).alias("entry_key"))
-    writes = report_entries(entries).select(F.col("key").alias("entry_key"), "written_at", "value")
-    matched = asof_latest(reqs, writes, "entry_key", "ts", "written_at", ["value"],
-                          bucket_seconds=bucket_seconds)
-    decoded = matched.withColumn("_table", decode_string_table(F.col("match.value")))
+    tables = report_entries(entries).groupBy(F.col("key").alias("entry_key"), "written_at").agg(
+        F.max("value").alias("_value")).select("entry_key", "written_at", decode_string_table(F.col("_value")).alias("_table"))
+    matched = asof_latest(reqs, tables.select("entry_key", "written_at"), "entry_key", "ts", "written_at", [],
+                          bucket_seconds=bucket_seconds).withColumn("written_at", F.col("match.written_at"))
+    decoded = matched.join(tables, ["entry_key", "written_at"], "left")
     return decoded.select("run", "seq", "report", F.posexplode_outer("_table").alias("row_pos", "cells")).select(
         "run", "seq", "report", F.col("row_pos").cast("int"), "cells")
 
@@ -224,3 +228,12 @@ SELECT u.run, u.seq, u.key, CASE WHEN u.value IS NOT NULL THEN 'CACHE' ELSE 'DB'
 FROM ({UNEXPIRED_LOOKUP_SQL}) u
 LEFT JOIN ({STORED_EVENTS_SQL}) s ON u.value IS NULL AND s.source_id IS NOT NULL AND u.key = s.source_id
 """
+
+
+def live_entries(entries: DataFrame, now: Column) -> DataFrame:
+    """(key, value, written_at, expires_at) of each key's latest write up to
+    ``now``, where it hasn't expired; of writes at one time the longest-lived counts."""
+    order = F.struct("written_at", F.col("expires_at").isNull(), "expires_at")
+    current = entries.filter(F.col("written_at") <= now).groupBy("key").agg(
+        F.max_by(F.struct("value", "written_at", "expires_at"), order).alias("_entry")).select("key", "_entry.*")
+    return current.filter(F.col("expires_at").isNull() | (F.col("expires_at") > now))

@@ -97,7 +97,7 @@ def hot_keys(log: DataFrame, n: int = 10) -> DataFrame:
     per_key = log.groupBy("run", "key").agg(F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("run").orderBy(F.col("requests").desc(), F.col("key").asc())
     top = per_key.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-    totals = log.groupBy("run").agg(F.count(F.lit(1)).alias("_run_total"))
+    totals = per_key.groupBy("run").agg(F.sum("requests").alias("_run_total"))
     return top.join(totals, "run").select(
         "run", F.col("rank").cast("int"), "key", "requests",
         (F.col("requests") / F.col("_run_total")).alias("share"))

@@ -155,6 +155,15 @@ def landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.landing_delay(tb.observations(spark, tables_dir))
 
 
+def start_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.start_time_report(inc.incidents_with_time(stored_events(spark, tables_dir)),
+                                 tb.read_table(spark, tables_dir, tb.ITEM_STARTS))
+
+
+def district_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inc.district_forecast(report_temporal(spark, tables_dir))
+
+
 def daily_peak_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inc.daily_peak_anomalies(inc.report_temporal(incidents(spark, tables_dir)))
 
@@ -162,16 +171,17 @@ def daily_peak_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- load-test telemetry -----------------------------------------------------
 
 def hit_rate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.hit_rate_summary(tb.access_log(spark, tables_dir))
+    return tm.hit_rate_summary(tb.access_log(spark, tables_dir, "outcome"))
 
 
 def latency_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.latency_summary(tb.access_log(spark, tables_dir))
+    return tm.latency_summary(tb.access_log(spark, tables_dir, "workload", "backend", "outcome", "latency_us"))
 
 
 def metrics_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metrics document, also written as one JSON line for the index."""
-    cache_rows = tb.access_log(spark, tables_dir, where=F.col("backend") == F.lit(tm.CACHE_BACKEND))
+    cache_rows = tb.access_log(spark, tables_dir, "backend", "workload", "outcome", "latency_us",
+                               where=F.col("backend") == F.lit(tm.CACHE_BACKEND))
     doc = tm.metrics_document(cache_rows, datetime.now(timezone.utc))
     path = f"{new_run_folder(spark, 'metrics_document')}/metrics_json"
     doc.select(F.to_json(F.struct(
@@ -185,32 +195,32 @@ def metrics_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.run_throughput(tb.access_log(spark, tables_dir))
+    return tm.run_throughput(tb.access_log(spark, tables_dir, "workload", "backend", "batch_id", "ts"))
 
 
 def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.hot_keys(tb.access_log(spark, tables_dir))
+    return tm.hot_keys(tb.access_log(spark, tables_dir, "key"))
 
 
 def backend_latency_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.backend_latency_comparison(tb.access_log(spark, tables_dir))
+    return tm.backend_latency_comparison(tb.access_log(spark, tables_dir, "workload", "backend", "latency_us"))
 
 
 def burst_vs_normal_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.burst_vs_normal_latency(tb.access_log(spark, tables_dir))
+    return tm.burst_vs_normal_latency(tb.access_log(spark, tables_dir, "batch_id", "ts", "latency_us"))
 
 
 def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.latency_percentiles(tb.access_log(spark, tables_dir))
+    return tm.latency_percentiles(tb.access_log(spark, tables_dir, "backend", "latency_us"))
 
 
 def running_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tm.running_metrics(tb.access_log(spark, tables_dir))
+    return tm.running_metrics(tb.access_log(spark, tables_dir, "workload", "ts", "outcome", "latency_us"))
 
 
 def run_log_from_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkpoint rows per run, also written as one CSV file per run."""
-    run_log = tm.run_log_from_access_log(tb.access_log(spark, tables_dir))
+    run_log = tm.run_log_from_access_log(tb.access_log(spark, tables_dir, "batch_id", "workload", "ts", "outcome", "latency_us"))
     path = f"{new_run_folder(spark, 'run_log_from_access_log')}/run_logs"
     tm.write_run_logs(run_log, path)
     back = spark.read.option("header", "true").schema(
@@ -222,8 +232,7 @@ def run_log_from_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- lookups -----------------------------------------------------------------
 
 def _operational_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = tb.access_log(spark, tables_dir, where=F.col("workload") == F.lit(tm.OPERATIONAL))
-    return log.select("run", "seq", "key", "ts", "outcome")
+    return tb.access_log(spark, tables_dir, "key", "ts", "outcome", where=F.col("workload") == F.lit(tm.OPERATIONAL))
 
 
 def cache_key_reuse_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,12 +259,12 @@ def published_report_state(spark: SparkSession, tables_dir: str, published: str
 
 
 def report_lookup(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
-    requests = tb.access_log(spark, tables_dir, where=F.col("workload") == F.lit(tm.ANALYTICAL))
+    requests = tb.access_log(spark, tables_dir, "key", "ts", where=F.col("workload") == F.lit(tm.ANALYTICAL))
     return lk.report_lookup(requests, tb.keyed_entries(spark, tables_dir, published))
 
 
 def report_serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests = tb.access_log(spark, tables_dir, where=F.col("workload") == F.lit(tm.ANALYTICAL))
+    requests = tb.access_log(spark, tables_dir, "key", "ts", where=F.col("workload") == F.lit(tm.ANALYTICAL))
     return lk.report_serving_view(requests, tb.keyed_entries(spark, tables_dir))
 
 
@@ -307,9 +316,17 @@ def sweep_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.sweep_cadence(tb.read_table(spark, tables_dir, tb.ZONES), tb.read_table(spark, tables_dir, tb.PAYLOADS))
 
 
+def visit_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.visit_outcomes(*[tb.read_table(spark, tables_dir, t) for t in (tb.CAPTURES, tb.CAPTURE_LOG, tb.PAYLOADS)])
+
+
+def jam_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fd.jam_severity(fd.raw_items(attach_bodies(spark, tables_dir)))
+
+
 def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = fd.accepted_events(normalize_events(spark, tables_dir))
-    admitted = ig.insert_if_absent(accepted, stored_events(spark, tables_dir))
+    admitted = ig.insert_if_absent(accepted, ev.stored_ids(tb.observations(spark, tables_dir)))
     return admitted.select(*[c for c in fd.NORMALIZED_COLUMNS if c != "event_uuid"])
 
 
@@ -360,7 +377,7 @@ def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     capture_log = tb.read_table(spark, tables_dir, tb.CAPTURE_LOG)
     payloads = tb.read_table(spark, tables_dir, tb.PAYLOADS)
-    stored = stored_events(spark, tables_dir)
+    stored = ev.stored_ids(tb.observations(spark, tables_dir))
     bodies = fd.attach_bodies(fd.capture_log_scan(capture_log), payloads)
     accepted = fd.accepted_events(fd.normalize_events(fd.raw_items(bodies)))
     fresh = ig.new_feed_events(accepted, stored)
@@ -421,10 +438,12 @@ def incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pb.ranked_reports(reports)
 
 
-def publish_stored_reports(spark: SparkSession, reports_root: str, store: str) -> DataFrame:
-    """Publish every stored, non-empty report; returns the entries written."""
+def publish_stored_reports(spark: SparkSession, reports_root: str, store: str, written_at=None) -> DataFrame:
+    """Publish every stored, non-empty report, by default as of the current time;
+    returns the entries written."""
     values = pb.published_values(pb.read_reports(spark, reports_root))
-    written_at = datetime.now(timezone.utc)
+    if written_at is None:
+        written_at = datetime.now(timezone.utc)
     pb.publish_reports(values, store, written_at)
     written = spark.read.parquet(store).filter(F.col("written_at") == F.lit(written_at))
     return written.select("key", "value").join(values.select("key", "rows"), "key")
@@ -438,6 +457,30 @@ def report_publish(spark: SparkSession, tables_dir: str, store: str | None = Non
     return publish_stored_reports(spark, f"{run}/reports", store or f"{run}/keyed_entries")
 
 
+def publish_to_store(spark: SparkSession, tables_dir: str, store: str | None = None,
+                     now: datetime | None = None) -> DataFrame:
+    """Publish fresh reports at ``now`` into the key/value table at ``store`` and
+    return every entry that is then alive, the landed ones included.
+
+    ``now`` is by default the time of the latest landed write. Published entries
+    never expire and replace all earlier entries of their keys.
+    """
+    run = new_run_folder(spark, "publish_to_store")
+    store = store or f"{run}/keyed_entries"
+    if now is None:
+        latest = tb.keyed_entries(spark, tables_dir).agg(F.unix_micros(F.max("written_at"))).first()[0]
+        at = F.lit(datetime.now(timezone.utc)) if latest is None else F.timestamp_micros(F.lit(latest))
+    else:
+        at = F.lit(now).cast("timestamp")
+    store_reports(spark, _exported_incidents(spark, tables_dir, run), f"{run}/reports")
+    published = publish_stored_reports(spark, f"{run}/reports", store, at)
+    others = lk.live_entries(tb.keyed_entries(spark, tables_dir, store), at).join(published, "key", "left_anti")
+    never = F.lit(None).cast("timestamp")
+    return others.select("*", F.lit(False).alias("published"), F.lit(None).cast("bigint").alias("rows")).unionByName(
+        published.select("key", "value", at.alias("written_at"), never.alias("expires_at"), F.lit(True).alias("published"),
+                         "rows"))
+
+
 def export_search_documents(spark: SparkSession, incidents_csv: str, out: str) -> DataFrame:
     """Write bulk files, the index mapping and rejected rows; return the documents."""
     text = csv_io.read_csv(spark, incidents_csv, INCIDENT_TEXT_DDL)

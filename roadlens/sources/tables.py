@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 OBSERVATIONS = "observations"
 ZONES = "zones"
+ITEM_STARTS = "item_starts"
+CAPTURES = "captures"
 CAPTURE_LOG = "capture_log"
 PAYLOADS = "payloads"
 ACCESS_LOG = "access_log"
@@ -35,18 +37,18 @@ def observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, OBSERVATIONS)
 
 
-def access_log(spark: SparkSession, base_dir: str, where: Column | None = None) -> DataFrame:
-    """Lookups of the load tests, each request once.
+def access_log(spark: SparkSession, base_dir: str, *columns: str, where: Column | None = None) -> DataFrame:
+    """Lookups of the load tests, each request once: run, seq and ``columns`` (by default all).
 
-    Rows equal in (run, seq) are shipped copies of one request, so keeping
-    one per key removes them; the aggregation runs map-side first. Because
-    copies are whole-row equal, ``where`` is applied before the dedup, where
+    Rows equal in (run, seq) are shipped copies of one request, so distinct rows
+    are requests, whatever columns are read; the hash aggregation runs map-side
+    first. Because copies are whole-row equal, ``where`` is applied before the dedup, where
     it reaches the Parquet scan as a pushed filter.
     """
     log = read_table(spark, base_dir, ACCESS_LOG)
     if where is not None:
         log = log.filter(where)
-    return log.dropDuplicates(["run", "seq"])
+    return (log.select("run", "seq", *columns) if columns else log).distinct()
 
 
 def keyed_entries(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:

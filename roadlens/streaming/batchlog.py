@@ -74,13 +74,6 @@ class BatchLog:
         commits = self.committed().select("batch", "attempt")
         return rows.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("attempt")
 
-    def size_bytes(self, table: str) -> int:
-        """Bytes stored under ``table`` (all attempts), from file metadata only."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(path).getLength()) if fs.exists(path) else 0
-
     def write_once(self, table: str, df: DataFrame, batch_id: int) -> None:
         """Write one table for a batch and commit it, unless already committed."""
         if self.is_committed(batch_id):

@@ -168,10 +168,10 @@ def _report_batch(sink: BatchLog):
         valid = batch.filter(fits_event_table(batch))
         firsts = first_per_key(valid, ["source_id"], ["ingest_seq"], keep_null_key="source_id")
         seen_ids = sink.read("ids", "source_id STRING").select("source_id")
-        stored = ig.absent_from(firsts, seen_ids, ["source_id"], sink.size_bytes("ids")).persist()
+        stored = ig.absent_from(firsts, seen_ids, ["source_id"]).persist()
         first_cells = first_per_key(inc.incident_keys(stored), inc.CELL_KEY, ["ingest_seq"])
         seen_cells = sink.read("cells", CELL_DDL).select(*inc.CELL_KEY)
-        fresh = ig.absent_from(first_cells, seen_cells, inc.CELL_KEY, sink.size_bytes("cells")).persist()
+        fresh = ig.absent_from(first_cells, seen_cells, inc.CELL_KEY).persist()
         # Each state table is written after everything computed from it.
         sink.write("report_deltas", inc.report_temporal(inc.project_incidents(fresh)), batch_id, attempt)
         sink.write("cells", fresh.select(*inc.CELL_KEY), batch_id, attempt)
@@ -228,7 +228,7 @@ def _ingest_batch(sink: BatchLog, responses: DataFrame):
         attempt = sink.new_attempt()
         hashed = payloads.distinct().withColumn("payload_hash", _payload_hash())
         seen = sink.read("payloads_seen", PAYLOAD_SEEN_DDL).select("payload_hash")
-        fresh_bodies = ig.absent_from(hashed, seen, ["payload_hash"], sink.size_bytes("payloads_seen")).persist()
+        fresh_bodies = ig.absent_from(hashed, seen, ["payload_hash"]).persist()
         bodies = fd.attach_bodies(responses, fresh_bodies.drop("payload_hash"))
         normalized = fd.with_reject_reason(fd.normalize_events(fd.raw_items(bodies))).persist()
         sink.write("quarantine", normalized.filter(F.col("reason").isNotNull()).select(
@@ -237,7 +237,7 @@ def _ingest_batch(sink: BatchLog, responses: DataFrame):
         stored_ids = sink.read("events", EVENT_DDL, "day DATE").select("source_id")
         high = sink.high_seq() or 0
         fresh_events = first_per_key(
-            ig.absent_from(accepted, stored_ids, ["source_id"], sink.size_bytes("events")),
+            ig.absent_from(accepted, stored_ids, ["source_id"]),
             ["source_id"], ig.FEED_ORDER, keep_null_key="source_id")
         numbered = ig.assign_ingest_seq(fresh_events, high)
         sink.write("events", numbered.select(*ig.TABLE_COLUMNS).withColumn("day", F.to_date("observed_at")),

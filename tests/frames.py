@@ -8,7 +8,8 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["zones", "observations", "capture_log", "payloads", "access_log", "keyed_entries", "run_log_lines"]
+TABLES = ["zones", "observations", "capture_log", "payloads", "access_log", "keyed_entries", "run_log_lines",
+          "item_starts"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
