@@ -22,8 +22,7 @@ from roadlens.sources.tables import read_table
 
 def redacted_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document before and after personal data is replaced."""
-    trees = token_counts.build_trees(read_table(spark, tables_dir, "documents"))
-    return token_counts.redacted_counts(trees).drop("edited_text")
+    return token_counts.build_and_redact(read_table(spark, tables_dir, "documents")).drop("edited_text")
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,13 +23,13 @@ from roadlens.llm.byte_bpe import ByteBpe, default_ranks_path, vocabulary
 CONTEXT = 2
 
 # Personal data that cleaning replaces: e-mail addresses, payment card
-# numbers (13 to 19 digits) and phone numbers such as (212) 555-0100.
-# A text without the sign beside a pattern needs no search for it.
-PERSONAL_DATA = {
-    "<email>": ("@", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")),
-    "<card>": ("", re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")),
-    "<phone>": ("(", re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}")),
-}
+# numbers (13 to 19 digits) and phone numbers such as (212) 555-0100. Each
+# pattern starts with a character that few positions of a text hold.
+LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+DIGITS = re.compile(r"[0-9][0-9]{12,}")
+CARD_DIGITS = 19
+PHONE = re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}")
 
 
 class CountTree:
@@ -83,7 +83,8 @@ class CountTree:
         the number of characters encoded again.
 
         The split of a suffix depends on the suffix alone, so encoding stops as
-        soon as a new boundary behind the edit meets an old one.
+        soon as a new boundary behind the edit meets an old one. The old one must
+        lie behind the first leaf read, whose slot takes the new sums.
         """
         edited = text[:start] + new + text[end:]
         shift = len(edited) - len(text)
@@ -94,7 +95,7 @@ class CountTree:
             at = match.end()
             if at >= start + len(new):
                 after, boundary = self.find(at - shift)
-                if boundary == at - shift:
+                if boundary == at - shift and after > first:
                     break
         first = min(first, self.size - 1)
         for slot in range(first + 1, after):
@@ -113,19 +114,59 @@ def leaf_sums(text: str, bpe: ByteBpe) -> np.ndarray:
     return out
 
 
+def personal_data(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, replacement) of every piece of personal data, kind by kind."""
+    behind = 0
+    for host in MAIL_HOST.finditer(text):
+        start = behind + len(text[behind:host.start()].rstrip(LOCAL_PART))
+        if start < host.start():
+            yield start, host.end(), "<email>"
+            behind = host.end()
+    for digits in DIGITS.finditer(text):
+        if digits.end() - digits.start() <= CARD_DIGITS:
+            yield digits.start(), digits.end(), "<card>"
+    for phone in PHONE.finditer(text):
+        yield phone.start(), phone.end(), "<phone>"
+
+
 def personal_data_edits(text: str) -> list[tuple[int, int, str]]:
     """(start, end, replacement) of every piece of personal data, last first,
     so that earlier positions stay valid while the edits are applied. Of
     overlapping pieces the leftmost counts."""
-    found = sorted((m.start(), m.end(), mark) for mark, (sign, pattern) in PERSONAL_DATA.items() if sign in text
-                   for m in pattern.finditer(text))
     edits: list[tuple[int, int, str]] = []
-    for start, end, mark in found:
+    for start, end, mark in sorted(personal_data(text)):
         if not edits or start >= edits[-1][1]:
             edits.append((start, end, mark))
     return edits[::-1]
 
 
+def redact(text: str, leaves: np.ndarray, bpe: ByteBpe) -> tuple[int, int, int, int, str | None]:
+    """Tokens, edits, tokens after them, characters encoded again and the edited
+    text (null without edits) of one text, given the leaves of its tree."""
+    before = int(leaves[:, 1].sum())
+    edits = personal_data_edits(text)
+    if not edits:
+        return before, 0, before, 0, None
+    tree, encoded = CountTree(leaves), 0
+    for start, end, new in edits:
+        text, chars = tree.edit(text, start, end, new, bpe)
+        encoded += chars
+    return before, len(edits), tree.tokens, encoded, text
+
+
+COUNTS_DDL = "doc_id long, n_tokens long, n_edits long, n_tokens_edited long, chars_encoded long, edited_text string"
+_COUNTS_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_edits", pa.int64()),
+                            ("n_tokens_edited", pa.int64()), ("chars_encoded", pa.int64()),
+                            ("edited_text", pa.string())])
+
+
+def _counts_batch(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [[]] * (len(_COUNTS_SCHEMA) - 1)
+    types = _COUNTS_SCHEMA.types[1:]
+    return pa.RecordBatch.from_arrays(
+        [ids, *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], _COUNTS_SCHEMA.names)
+
+
 def build_trees(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """(doc_id, text, tree) of every row, ``tree`` being the leaves as pairs of
     32-bit integers. Inner sums are rebuilt when a tree is loaded.
@@ -153,27 +194,25 @@ def redacted_counts(trees: DataFrame, ranks_path: str | None = None) -> DataFram
     """
     path = ranks_path or default_ranks_path()
 
-    def counts(text: str, leaves: np.ndarray) -> tuple[int, int, int, int, str | None]:
-        before = int(leaves[:, 1].sum())
-        edits = personal_data_edits(text)
-        if not edits:
-            return before, 0, before, 0, None
-        tree, encoded = CountTree(leaves), 0
-        for start, end, new in edits:
-            text, chars = tree.edit(text, start, end, new, vocabulary(path))
-            encoded += chars
-        return before, len(edits), tree.tokens, encoded, text
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = vocabulary(path)
+        for batch in batches:
+            yield _counts_batch(batch["doc_id"], [
+                redact(text.as_py() or "", np.frombuffer(tree.as_py(), np.int32).reshape(-1, 2), bpe)
+                for text, tree in zip(batch["text"], batch["tree"], strict=True)])
+
+    return trees.select("doc_id", "text", "tree").mapInArrow(run, COUNTS_DDL)
 
-    names = ["n_tokens", "n_edits", "n_tokens_edited", "chars_encoded", "edited_text"]
-    types = [pa.int64()] * 4 + [pa.string()]
+
+def build_and_redact(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """What ``build_trees`` and then ``redacted_counts`` give, in one pass that
+    holds one tree at a time, for callers that don't keep the trees."""
+    path = ranks_path or default_ranks_path()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = vocabulary(path)
         for batch in batches:
-            rows = [counts(text.as_py() or "", np.frombuffer(tree.as_py(), np.int32).reshape(-1, 2))
-                    for text, tree in zip(batch["text"], batch["tree"], strict=True)]
-            columns = list(zip(*rows, strict=True)) or [[]] * len(names)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", *names])
-
-    return trees.select("doc_id", "text", "tree").mapInArrow(
-        run, "doc_id long, n_tokens long, n_edits long, n_tokens_edited long, chars_encoded long, edited_text string")
+            texts = (text.as_py() or "" for text in batch["text"])
+            yield _counts_batch(batch["doc_id"], [redact(text, leaf_sums(text, bpe), bpe) for text in texts])
+
+    return docs.select("doc_id", "text").mapInArrow(run, COUNTS_DDL)
