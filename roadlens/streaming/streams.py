@@ -9,10 +9,8 @@ that folder, so a restart resumes where the last run stopped. Each
 
 from __future__ import annotations
 
-import json
 import logging
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +21,7 @@ from roadlens.operators import feed as fd
 from roadlens.operators import incidents as inc
 from roadlens.operators import ingest as ig
 from roadlens.operators.events import first_per_key, fits_event_table
+from roadlens.operators.suppression import first_per_period
 from roadlens.streaming.batchlog import BatchLog
 
 log = logging.getLogger(__name__)
@@ -65,84 +64,69 @@ def read_hit_metrics(spark, state_root: str) -> DataFrame:
 
 # -- TTL dedup ---------------------------------------------------------------
 
-TTL_STATE_DDL = "anchor_us LONG, open_rows STRING"
 TTL_OUTPUT_DDL = "run STRING, seq LONG, key STRING, ts TIMESTAMP, passed BOOLEAN"
+# How far the clock may step back between micro-batches, as after a restart elsewhere.
+CLOCK_STEP = "1 hour"
 _TTL_STEP_DDL = "run STRING, seq LONG, key STRING, ts_us LONG, passed BOOLEAN"
 
 
-def _ttl_passes(period_us: int):
-    """Per-key state function: pass a request unless a passed one is less than
-    ``period_us`` older; suppressed requests never extend the period.
+def _pass_on_arrival(period_us: int):
+    """Per-key state function: let a request through unless one that is less
+    than ``period_us`` older, or later, went through before it arrived.
 
-    State keeps the requests not yet final (newer than the watermark) and the
-    time of the last final pass. New requests are merged in time order and
-    the open span is decided again, so requests that arrive out of order
-    within the watermark delay get the same decision as in time order. Each
-    changed or new decision is emitted; the latest one per request is final.
+    The state is one number, however busy the key is, and goes once the key has
+    been quiet for a period.
     """
 
     def step(key, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
-        anchor, rows = None, {}
-        if state.exists:
-            anchor_us, open_rows = state.get
-            anchor = None if anchor_us is None or pd.isna(anchor_us) else int(anchor_us)
-            for r in json.loads(open_rows):
-                rows[(r[1], r[2])] = [r[0], r[1], r[2], r[3]]
-        fresh = set()
+        last = state.get[0] if state.exists else None
         for pdf in batches:
-            for run, seq, t in zip(pdf["run"], pdf["seq"], pdf["ts_us"]):
-                k = (run, int(seq))
-                if k not in rows:
-                    rows[k] = [int(t), run, int(seq), None]
-                    fresh.add(k)
-        ordered = sorted(rows.values(), key=lambda r: (r[0], r[1], r[2]))
-        last = anchor
-        out = []
-        for r in ordered:
-            passed = last is None or r[0] >= last + period_us
-            if passed:
-                last = r[0]
-            if (r[1], r[2]) in fresh or r[3] != passed:
-                out.append((r[1], r[2], key[0], r[0], passed))
-            r[3] = passed
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        final = [r for r in ordered if r[0] < watermark_us]
-        still_open = [r for r in ordered if r[0] >= watermark_us]
-        for r in final:
-            if r[3]:
-                anchor = r[0]
-        state.update((anchor, json.dumps(still_open)))
-        horizon_us = max([anchor or 0] + [r[0] for r in still_open]) + period_us
-        state.setTimeoutTimestamp(max(horizon_us // 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=["run", "seq", "key", "ts_us", "passed"])
+            pdf = pdf.sort_values(["ts_us", "run", "seq"])
+            passed = []
+            for t in pdf["ts_us"]:
+                passed.append(last is None or t >= last + period_us)
+                if passed[-1]:
+                    last = int(t)
+            yield pdf.assign(key=key[0], passed=passed)[["run", "seq", "key", "ts_us", "passed"]]
+        state.update((last,))
+        now_ms = max(state.getCurrentProcessingTimeMs(), state.getCurrentWatermarkMs())
+        state.setTimeoutTimestamp(now_ms + period_us // 1000 + 1)
 
     return step
 
 
-def start_ttl_dedup(lookups: DataFrame, state_root: str, trigger: dict, period_s: int = 60,
-                    lateness: str = "1 hour") -> StreamingQuery:
-    """Decide, per key, which requests pass a ``period_s`` suppression period."""
-    requests = lookups.select("run", "seq", "key", F.col("ts").cast("timestamp").alias("ts")).withWatermark(
-        "ts", lateness).withColumn("ts_us", F.unix_micros("ts"))
+def start_ttl_dedup(lookups: DataFrame, state_root: str, trigger: dict, period_s: int = 60) -> StreamingQuery:
+    """Decide on arrival, per key, which requests pass a ``period_s`` suppression
+    period, and keep every request with its decision.
+
+    The watermark that lets state expire follows the time of arrival, not the
+    request's own, so no request is too late. One that arrives out of order gets
+    a provisional answer; ``read_ttl_passes`` settles it.
+    """
+    requests = lookups.filter(F.col("ts").isNotNull()).select(
+        "run", "seq", "key", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
+        F.current_timestamp().alias("arrived")).withWatermark("arrived", CLOCK_STEP)
     steps = requests.groupBy("key").applyInPandasWithState(
-        _ttl_passes(period_s * 1_000_000), _TTL_STEP_DDL, TTL_STATE_DDL, "update",
+        _pass_on_arrival(period_s * 1_000_000), _TTL_STEP_DDL, "last_us LONG", "append",
         GroupStateTimeout.EventTimeTimeout)
     decided = steps.select("run", "seq", "key", F.timestamp_micros("ts_us").alias("ts"), "passed")
     sink = BatchLog(lookups.sparkSession, state_root)
-    writer = decided.writeStream.outputMode("update").foreachBatch(
+    writer = decided.writeStream.outputMode("append").foreachBatch(
         lambda df, batch_id: sink.write_once("decisions", df, batch_id))
     return _start(writer, state_root, trigger)
 
 
-def read_ttl_passes(spark, state_root: str) -> DataFrame:
-    rows = BatchLog(spark, state_root).read("decisions", TTL_OUTPUT_DDL)
-    latest = rows.groupBy("run", "seq").agg(F.max_by(F.struct("key", "ts", "passed"), "batch").alias("d"))
-    return latest.filter(F.col("d.passed")).select("run", "seq", F.col("d.key").alias("key"),
-                                                  F.col("d.ts").alias("ts"))
+def read_ttl_arrivals(spark, state_root: str) -> DataFrame:
+    """Every request so far with the decision it got on arrival."""
+    return BatchLog(spark, state_root).read("decisions", TTL_OUTPUT_DDL).drop("batch")
+
+
+def read_ttl_passes(spark, state_root: str, period_s: int = 60) -> DataFrame:
+    """The requests that pass by time order, however late or split they arrived."""
+    return first_per_period(read_ttl_arrivals(spark, state_root), period_s)
 
 
 # -- incident report ---------------------------------------------------------

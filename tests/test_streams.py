@@ -1,6 +1,7 @@
 """Streams split into micro-batches, stopped and restarted, equal the batch answers."""
 
 import os
+import random
 import tempfile
 import time
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import DATA_ROOT
 from frames import assert_same_rows, duck
 from roadlens.operators import incidents as inc
+from roadlens.operators.suppression import first_per_period
 from roadlens.plans import jobs
 from roadlens.session import new_run_folder
 from roadlens.sources import tables as tb
@@ -112,6 +114,39 @@ def test_ttl_example_sequence(spark):
     assert sorted(r["seq"] for r in st.read_ttl_passes(spark, root).collect()) == [0, 2, 4]
 
 
+def _ttl_seconds(spark, arrivals):
+    """Seconds that pass when ``arrivals``, lists of (key, seconds) made up for
+    the test, land one after the other, each in a stream run of its own."""
+    folder, root = tempfile.mkdtemp(prefix="ttl-"), new_run_folder(spark, "ttl-late")
+    seq = 0
+    for rows in arrivals:
+        df = spark.createDataFrame([("r", seq + i, k, t) for i, (k, t) in enumerate(rows)],
+                                   "run string, seq long, key string, t long").select(
+            "run", "seq", "key", F.timestamp_seconds(F.col("t") + 1_700_000_000).alias("ts"))
+        seq += len(rows)
+        df.coalesce(1).write.mode("append").parquet(folder)
+        st.start_ttl_dedup(folder_stream(spark, folder, df.schema), root, ONE_FILE).awaitTermination()
+    return sorted((r["key"], int(r["ts"].timestamp()) - 1_700_000_000) for r in st.read_ttl_passes(spark, root).collect())
+
+
+def test_ttl_late_requests_count_in_time_order(spark):
+    # Three hours late: a new key passes; an earlier request changes later decisions.
+    got = _ttl_seconds(spark, [[("a", 20_000), ("a", 20_050), ("a", 20_070)], [("b", 9_000), ("a", 19_990)]])
+    assert got == [("a", 19_990), ("a", 20_050), ("b", 9_000)]
+
+
+def test_first_per_period_across_spans(spark):
+    rng = random.Random(3)
+    rows = [("r", i, rng.choice(["hot", "hot", "hot", "cold", None]), rng.randrange(3000)) for i in range(1500)]
+    rows += rows[:50]  # exact repeats
+    df = spark.createDataFrame(rows, "run string, seq long, key string, t long").select(
+        "run", "seq", "key", F.timestamp_seconds("t").alias("ts"))
+    want = _ttl_brute(df.distinct().collect())
+    for span_s in (7, 100, 3600):
+        assert {(r["run"], r["seq"]) for r in first_per_period(df, span_s=span_s).collect()} == want
+    assert first_per_period(df.limit(0)).count() == 0
+
+
 def test_feed_ingest_stream_equals_batch(spark):
     sf = os.path.join(DATA_ROOT, SCALE)
     capture_log = tb.read_table(spark, sf, tb.CAPTURE_LOG)
