@@ -10,20 +10,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import EARTH_RADIUS_M, Grid, haversine_m
+from roadlens.functions.text import strip_unicode
 from roadlens.operators.events import STORED_EVENTS_SQL
 from roadlens.operators.incidents import INCIDENTS_SQL
 from roadlens.session import new_run_folder
 
 log = logging.getLogger(__name__)
 
-# Largest number of (centre, cell) rows broadcast to every task; larger
-# centre sets are joined with a shuffle instead.
-BROADCAST_CELL_LIMIT = 1_000_000
-
 
 def _centre_cells(centres: DataFrame, grid: Grid, lat: str, lon: str) -> DataFrame:
     lat_cells, lon_cells = grid.covering_cells(F.col(lat), F.col(lon))
@@ -45,15 +42,12 @@ def pairs_within(centres: DataFrame, points: DataFrame, radius_m: float,
 
     Column names of the two sides must not clash (apart from
     ``extra_keys``, which must also be equal for a pair, e.g. a day).
-    The centre side is broadcast when its cell expansion is counted and
-    found under ``BROADCAST_CELL_LIMIT``.
+    The planner picks the join by the measured sizes of both sides.
     """
     grid = Grid(radius_m)
     keys = ["_clat", "_clon", *(extra_keys or [])]
     c = _centre_cells(centres, grid, *centre_coords)
     p = _point_cells(points, grid, *point_coords)
-    if c.count() <= BROADCAST_CELL_LIMIT:
-        c = F.broadcast(c)
     joined = p.join(c, keys, "inner")
     dist = haversine_m(F.col(centre_coords[0]), F.col(centre_coords[1]),
                        F.col(point_coords[0]), F.col(point_coords[1]))
@@ -75,6 +69,37 @@ def zone_radius_report(zones: DataFrame, incidents: DataFrame, radius_m: float =
     return pairs.groupBy("zone", "tipo").agg(F.count(F.lit(1)).alias("incidents"))
 
 
+def _same_name(name: str) -> Column:
+    """Text that compares equal whatever its case, accents and outer white space."""
+    return F.collate(strip_unicode(F.col(name)), "UNICODE_CI_AI")
+
+
+def conform_districts(incidents: DataFrame, zones: DataFrame, max_km: float = 25.0) -> DataFrame:
+    """One catalogued district for every incident: the zone its district text
+    names, else the zone with the nearest centre within ``max_km``, else none.
+
+    Each grid cell carries the few centres that can reach it, so an incident
+    meets them as one row and the incidents are read once.
+    """
+    grid = Grid(max_km * 1000)
+    known = zones.filter(F.col("zone").isNotNull())
+    names = (known.filter(strip_unicode(F.col("zone")) != "").groupBy(_same_name("zone").alias("_name"))
+             .agg(F.min("zone").alias("_named")))
+    centres = (_centre_cells(known, grid, "lat", "lon").groupBy("_clat", "_clon")
+               .agg(F.collect_set(F.struct("zone", "lat", "lon")).alias("_centres")))
+    reach = F.transform("_centres", lambda z: F.struct(
+        haversine_m(F.col("latitud"), F.col("longitud"), z["lat"], z["lon"]).alias("distance_m"), z["zone"].alias("zone")))
+    nearest = F.array_min(F.filter(reach, lambda z: z["distance_m"] <= max_km * 1000))
+    placed = (incidents.select("ingest_seq", "comuna", "latitud", "longitud", _same_name("comuna").alias("_name"),
+                               grid.lat_cell(F.col("latitud")).alias("_clat"), grid.lon_cell(F.col("longitud")).alias("_clon"))
+              .join(names, "_name", "left").join(centres, ["_clat", "_clon"], "left")
+              .withColumn("_nearest", F.when(F.col("_named").isNull(), nearest)))
+    return placed.select(
+        "ingest_seq", "comuna", F.coalesce("_named", "_nearest.zone").alias("district"),
+        F.when(F.col("_named").isNotNull(), "name").when(F.col("_nearest").isNotNull(), "nearest").otherwise("none").alias("method"),
+        F.col("_nearest.distance_m").alias("distance_m"))
+
+
 def proximity_edges(incidents: DataFrame, distance_m: float) -> DataFrame:
     """Pairs (src < dst) of same-day incidents at most ``distance_m`` apart."""
     left = incidents.select(F.col("ingest_seq").alias("src"), "fecha",

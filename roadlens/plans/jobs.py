@@ -408,6 +408,10 @@ def zone_radius_report(spark: SparkSession, tables_dir: str, radius_m: float = 1
     return sp.zone_radius_report(zone_catalog(spark, tables_dir), incidents(spark, tables_dir), radius_m)
 
 
+def conform_districts(spark: SparkSession, tables_dir: str, max_km: float = 25.0) -> DataFrame:
+    return sp.conform_districts(inc.incidents_with_seq(stored_events(spark, tables_dir)), zone_catalog(spark, tables_dir), max_km)
+
+
 def incident_clusters(spark: SparkSession, tables_dir: str, distance_m: float = 300.0,
                       min_size: int = 3) -> DataFrame:
     found = inc.incidents_with_seq(stored_events(spark, tables_dir))

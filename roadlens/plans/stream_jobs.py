@@ -41,6 +41,12 @@ def stream_report_temporal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.read_report_temporal(spark, root)
 
 
+def stream_surge_alerts(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    root = new_run_folder(spark, "stream_surge_alerts")
+    st.start_surge_alerts(table_stream(spark, tables_dir, tb.OBSERVATIONS), root, UNTIL_CONSUMED, k).awaitTermination()
+    return st.read_surge_alerts(spark, root)
+
+
 def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_folder(spark, "feed_ingest_stream")
     query = st.start_feed_ingest(table_stream(spark, tables_dir, tb.PAYLOADS),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from roadlens.functions.numeric import percent
+from roadlens.functions.numeric import percent, positive_zero, round_exact
 from roadlens.operators import feed as fd
 from roadlens.operators import incidents as inc
 from roadlens.operators import ingest as ig
@@ -177,6 +177,60 @@ def read_report_temporal(spark, state_root: str) -> DataFrame:
     return deltas.groupBy("fecha", "comuna", "tipo").agg(F.sum("total").cast("bigint").alias("total"))
 
 
+# -- surge alerts ------------------------------------------------------------
+
+SURGE_KEY = ["hour", "cell_lat", "cell_lon"]
+SURGE_DDL = "hour TIMESTAMP_NTZ, cell_lat DOUBLE, cell_lon DOUBLE, events BIGINT"
+ALERT_DDL = "hour TIMESTAMP_NTZ, cell_lat DOUBLE, cell_lon DOUBLE, raised_by BIGINT"
+
+
+def _surge_batch(sink: BatchLog, k: int, places: int):
+    """One micro-batch of landed observations, arriving in ingest_seq order: new
+    events are counted on from what their hour and cell already held, and the
+    one that makes ``k`` raises the alert."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if sink.is_committed(batch_id):
+            return
+        attempt = sink.new_attempt()
+        firsts = first_per_key(batch.filter(fits_event_table(batch)), ["source_id"], ["ingest_seq"],
+                               keep_null_key="source_id")
+        stored = ig.absent_from(firsts, sink.read("ids", "source_id STRING"), ["source_id"]).persist()
+        placed = stored.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("type") != "")).select(
+            "ingest_seq", F.date_trunc("hour", "observed_at").cast("timestamp_ntz").alias("hour"),
+            positive_zero(round_exact(F.col("lat"), places)).alias("cell_lat"),
+            positive_zero(round_exact(F.col("lon"), places)).alias("cell_lon"))
+        fresh = placed.groupBy(*SURGE_KEY).agg(F.count(F.lit(1)).alias("events"),
+                                               F.sort_array(F.collect_list("ingest_seq")).alias("_arrived")).persist()
+        held = sink.read("surges", SURGE_DDL).join(fresh.select(*SURGE_KEY), SURGE_KEY, "left_semi").groupBy(
+            *SURGE_KEY).agg(F.sum("events").alias("_held"))
+        raised_by = F.get("_arrived", (k - 1 - F.coalesce("_held", F.lit(0))).cast("int"))
+        alerts = fresh.join(held, SURGE_KEY, "left").select(*SURGE_KEY, raised_by.alias("raised_by"))
+        sink.write("alerts", alerts.filter(F.col("raised_by").isNotNull()), batch_id, attempt)
+        sink.write("surges", fresh.drop("_arrived"), batch_id, attempt)
+        sink.write("ids", stored.filter(F.col("source_id").isNotNull()).select("source_id"), batch_id, attempt)
+        sink.commit(batch_id, attempt)
+        for df in (fresh, stored):
+            df.unpersist()
+
+    return process
+
+
+def start_surge_alerts(observations: DataFrame, state_root: str, trigger: dict, k: int = 3,
+                       places: int = 2) -> StreamingQuery:
+    """Alert once when a cell (degrees rounded to ``places``) collects ``k`` new
+    events within one clock hour, however late they land."""
+    sink = BatchLog(observations.sparkSession, state_root)
+    return _start(observations.writeStream.foreachBatch(_surge_batch(sink, k, places)), state_root, trigger)
+
+
+def read_surge_alerts(spark, state_root: str) -> DataFrame:
+    """Every alert raised so far, with its group's events up to now."""
+    sink = BatchLog(spark, state_root)
+    events = sink.read("surges", SURGE_DDL).groupBy(*SURGE_KEY).agg(F.sum("events").cast("bigint").alias("events"))
+    return sink.read("alerts", ALERT_DDL).join(events, SURGE_KEY).select(*SURGE_KEY, "events", "raised_by")
+
+
 # -- feed ingest -------------------------------------------------------------
 
 EVENT_DDL = ("ingest_seq BIGINT, source_id STRING, event_uuid STRING, observed_at TIMESTAMP_NTZ, lon DOUBLE, "

@@ -47,6 +47,27 @@ def _bodies(spark, sf):
     return found
 
 
+def test_collection_reports_equal_a_plain_reading(spark, sf):
+    bodies = _bodies(spark, sf)
+    fetched = {(r["capture_id"], r["entry_seq"]): r for r in _rows(spark, sf, "payloads")}
+    by_zone, by_day = defaultdict(list), defaultdict(lambda: [0, 0, 0, 0])
+    for key, body in bodies.items():
+        row = fetched[key]
+        items = [i for k in ("alerts", "jams") for i in (body or {}).get(k) or []]
+        by_zone[row["zone"]].append((key[0], len(items), row["captured_at"]))
+        day = by_day[row["zone"], row["captured_at"].date()]
+        unlocated = sum("location" not in i and "line" not in i for i in items)
+        for place, n in enumerate((1, body is None, len(items), unlocated)):
+            day[place] += n
+    coverage = {r["zone"]: tuple(r)[1:] for r in jobs.zone_coverage(spark, sf).collect()}
+    assert coverage == {z["zone"]: (len({c for c, _, _ in seen}), len(seen), sum(n for _, n, _ in seen),
+                                    min((t for *_, t in seen), default=None), max((t for *_, t in seen), default=None))
+                        for z in _rows(spark, sf, "zones") for seen in [by_zone[z["zone"]]]}
+    quality = jobs.feed_quality_report(spark, sf).collect()
+    assert {(r["zone"], r["day"]): list(r)[2:6] for r in quality} == dict(by_day)
+    assert sum(r["rejected"] for r in quality) == jobs.validate_events(spark, sf).count()
+
+
 def test_visit_outcomes(spark, sf):
     logged = {r["capture_id"] for r in _rows(spark, sf, "capture_log")}
     answered = {c for c, _ in _feed_requests(spark, sf)}

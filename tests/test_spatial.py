@@ -1,6 +1,7 @@
 """Spatial joins against testing every pair in Python."""
 
 import math
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +112,24 @@ def test_components_of_a_long_chain(spark):
 def test_radius_queries_match_every_pair_sql(spark, scale, name, sql):
     folder = tables_dir(scale)
     assert_same_rows(getattr(jobs, name)(spark, folder), duck(folder).sql(sql).df(), float_tol=1e-6)
+
+
+def _plain(name):
+    return "".join(c for c in unicodedata.normalize("NFD", name.strip()) if not unicodedata.combining(c)).casefold()
+
+
+def test_conformed_districts_equal_a_plain_search(spark, sf):
+    # Made-up places beside the landed ones: no name, far away, and a name in other case and accents.
+    zones = jobs.zone_catalog(spark, sf)
+    events = inc.incidents_with_seq(jobs.stored_events(spark, sf)).select("ingest_seq", "comuna", "latitud", "longitud")
+    odd = spark.createDataFrame([(-1, "", -33.45, -70.65), (-2, "X", 10.0, 10.0), (-3, " nunoa", 10.0, 10.0)], events.schema)
+    rows = events.unionByName(odd)
+    places = zones.collect()
+    want = {}
+    for r in rows.collect():
+        named = sorted(z["zone"] for z in places if _plain(r["comuna"]) and _plain(z["zone"]) == _plain(r["comuna"]))
+        near = min((_dist(r["latitud"], r["longitud"], z["lat"], z["lon"]), z["zone"]) for z in places)
+        want[r["ingest_seq"]] = (named[0], "name", None) if named else (
+            (near[1], "nearest", pytest.approx(near[0], abs=1e-5)) if near[0] <= 25_000 else (None, "none", None))
+    got = {r["ingest_seq"]: (r["district"], r["method"], r["distance_m"]) for r in sp.conform_districts(rows, zones).collect()}
+    assert got == want and {m for _, m, _ in got.values()} == {"name", "nearest", "none"}

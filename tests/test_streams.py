@@ -61,6 +61,18 @@ def test_report_stream_equals_batch(spark):
     assert_same_rows(st.read_report_temporal(spark, root), duck(sf).sql(inc.REPORT_TEMPORAL_SQL).df())
 
 
+def test_surge_alerts_are_raised_once_across_restarts(spark):
+    root = _run_in_two_sessions(spark, "observations", ["ingest_seq"], lambda s, r: st.start_surge_alerts(s, r, ONE_FILE))
+    stored = jobs.stored_events(spark, os.path.join(DATA_ROOT, SCALE)).select("ingest_seq", "observed_at", "lat", "lon", "type")
+    groups = {}
+    for r in sorted(stored.collect()):
+        if r["lat"] is not None and r["lon"] is not None and r["type"]:
+            hour = r["observed_at"].replace(minute=0, second=0, microsecond=0)
+            groups.setdefault((hour, round(r["lat"], 2), round(r["lon"], 2)), []).append(r["ingest_seq"])
+    want = sorted((*group, len(seqs), seqs[2]) for group, seqs in groups.items() if len(seqs) >= 3)
+    assert want and sorted(map(tuple, st.read_surge_alerts(spark, root).collect())) == want
+
+
 def test_hit_metrics_stream_counts_copies_once(spark):
     root = _run_in_two_sessions(spark, "access_log", ["run", "seq"],
                                 lambda s, r: st.start_hit_metrics(s, r, ONE_FILE))
