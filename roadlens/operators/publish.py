@@ -65,8 +65,9 @@ def read_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     for name in REPORT_KEYS:
         try:
             out[name] = csv_io.read_csv(spark, f"{root}/{name}", REPORT_DDL[name])
-        except AnalysisException:
-            continue
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     return out
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+NOT_WRITTEN_YET = "PATH_NOT_FOUND"
 COMMIT_DDL = "batch BIGINT, attempt STRING, high_seq BIGINT"
 
 
@@ -31,7 +32,9 @@ class BatchLog:
     def committed(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_DDL).parquet(self.commits_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != NOT_WRITTEN_YET:
+                raise
             return self.spark.createDataFrame([], COMMIT_DDL)
 
     def is_committed(self, batch_id: int) -> bool:
@@ -69,7 +72,9 @@ class BatchLog:
         try:
             rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(
                 f"{self.root}/{table}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != NOT_WRITTEN_YET:
+                raise
             return self.spark.createDataFrame([], schema).drop("attempt")
         commits = self.committed().select("batch", "attempt")
         return rows.join(F.broadcast(commits), ["batch", "attempt"], "left_semi").drop("attempt")
