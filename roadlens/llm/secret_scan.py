@@ -3,6 +3,7 @@
 The text is scanned as it stands. Then every URL-encoded, Unicode-escaped,
 base64 or compressed piece in it is decoded in place, the decoded layer is
 scanned again, and so on until nothing more decodes or a layer comes back.
+Base64 that is broken into lines of equal width is decoded as one piece.
 Each character of a layer remembers which part of the original text it came
 from, so a secret found in any layer is reported where it stands in the text.
 """
@@ -17,6 +18,7 @@ import lzma
 import re
 import zlib
 from collections.abc import Iterator
+from typing import Any
 from urllib.parse import unquote_to_bytes
 
 import numpy as np
@@ -39,19 +41,23 @@ ESCAPES = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)"
     r"|(?P<unicode>(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})+)"
     r"|(?P<entity>(?:&\#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});)+)"
-    r"|(?P<base64>[A-Za-z0-9+/_-]{16,}={0,2})")
+    r"|(?P<base64>[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2})")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+_LEAST_BASE64 = 16
 _MAY_DECODE = re.compile(r"%[0-9A-Fa-f]{2}|\\[uUx][0-9A-Fa-f]{2}|&\#|[A-Za-z0-9+/_-]{16}")
 _CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
 # A compressed piece that would unpack to more than this stays packed, so that
 # a few bytes cannot fill a machine's memory.
 MAX_UNPACKED_BYTES = 64 << 20
+# Packed bytes are unpacked so many at a time, which yields a few MB at most.
+_STEP = 256
 UNPACKERS = {
-    b"\x1f\x8b": lambda d: zlib.decompressobj(31).decompress(d, MAX_UNPACKED_BYTES + 1),
-    b"\x78": lambda d: zlib.decompressobj().decompress(d, MAX_UNPACKED_BYTES + 1),
-    b"BZh": lambda d: bz2.BZ2Decompressor().decompress(d, MAX_UNPACKED_BYTES + 1),
-    b"\xfd7zXZ\x00": lambda d: lzma.LZMADecompressor().decompress(d, MAX_UNPACKED_BYTES + 1),
-    b"\x28\xb5\x2f\xfd": lambda d: zstandard.ZstdDecompressor().stream_reader(d).read(MAX_UNPACKED_BYTES + 1),
+    b"\x1f\x8b": lambda: zlib.decompressobj(31),
+    b"\x78": zlib.decompressobj,
+    b"BZh": bz2.BZ2Decompressor,
+    b"\xfd7zXZ\x00": lzma.LZMADecompressor,
+    b"\x28\xb5\x2f\xfd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
 
 Span = tuple[int, int, int]  # start, index in KINDS, end
@@ -69,23 +75,37 @@ def find_secrets(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _as_text(data: bytes) -> str | None:
-    """Readable UTF-8 text, unpacked first if it is compressed."""
-    for magic, unpack in UNPACKERS.items():
+def _unpacked(unpacker: Any, data: bytes) -> Iterator[tuple[bytes, int]]:
+    """(next unpacked bytes, packed bytes used so far) up to the end of the stream."""
+    for at in range(0, len(data), _STEP):
+        step = data[at:at + _STEP]
+        out = unpacker.decompress(step)
+        yield out, at + len(step) - len(unpacker.unused_data)
+        if unpacker.eof:
+            return
+
+
+def _as_text(data: bytes) -> tuple[str | None, int]:
+    """Readable UTF-8 text, unpacked first if it is compressed, and how many
+    bytes of ``data`` it took."""
+    used = len(data)
+    for magic, opened in UNPACKERS.items():
         if data.startswith(magic):
+            unpacked, taken = bytearray(), used
             try:
-                unpacked = unpack(data)
+                for out, taken in _unpacked(opened(), data):
+                    unpacked += out
+                    if len(unpacked) > MAX_UNPACKED_BYTES:
+                        return None, used
             except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError):
                 break
-            if len(unpacked) > MAX_UNPACKED_BYTES:
-                return None
-            data = base64.b64encode(unpacked) if _starts_packed(unpacked) else unpacked
+            used, data = taken, base64.b64encode(unpacked) if _starts_packed(unpacked) else bytes(unpacked)
             break
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
-        return None
-    return None if _CONTROL.search(text) else text
+        return None, used
+    return None if _CONTROL.search(text) else text, used
 
 
 def _starts_packed(data: bytes) -> bool:
@@ -97,19 +117,60 @@ def _decoded(piece: re.Match[str]) -> str | None:
     """What a piece says, or None if it isn't an encoding of readable text."""
     text = piece.group()
     if piece.lastgroup == "url":
-        return _as_text(unquote_to_bytes(text))
+        return _as_text(unquote_to_bytes(text))[0]
     if piece.lastgroup == "unicode":
         try:  # surrogate pairs become one character
             return text.encode("ascii").decode("unicode_escape").encode("utf-16", "surrogatepass").decode("utf-16")
         except UnicodeDecodeError:
             return None
-    if piece.lastgroup == "entity":
-        return html.unescape(text)
+    return html.unescape(text)
+
+
+def _from_base64(text: str) -> tuple[str | None, int]:
+    """What base64 says, or None, and how many of its characters that took."""
     body = text.rstrip("=").replace("-", "+").replace("_", "/")
     try:
-        return _as_text(base64.b64decode(body + "=" * (-len(body) % 4)))
+        data = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
-        return None
+        return None, len(text)
+    new, used = _as_text(data)
+    return new, len(text) if used == len(data) else -(-used * 4 // 3)
+
+
+def _base64_pieces(layer: str, start: int, end: int) -> Iterator[tuple[int, int, str | None]]:
+    """(start, end, decoded) of the base64 in neighbouring lines.
+
+    Lines of equal width and a shorter one after them are tried as one piece,
+    then without the shorter one, which may be other text, then line by line.
+    """
+    lines, at = [m.span() for m in _BASE64_LINE.finditer(layer, start, end)], 0
+    while at < len(lines):
+        width, full = lines[at][1] - lines[at][0], at + 1
+        while full < len(lines) and lines[full][1] - lines[full][0] == width:
+            full += 1
+        shorter = full < len(lines) and lines[full][1] - lines[full][0] < width
+        new = None
+        for stop in (full + 1, full) if shorter else (full,):
+            if width >= _LEAST_BASE64 and stop > at + 1 and not new:
+                new, used = _from_base64("".join(layer[a:b] for a, b in lines[at:stop]))
+                last = min(stop, at - (-used // width))  # a packed stream may end before the lines do
+        if new:
+            yield lines[at][0], lines[last - 1][1], new
+            at = last
+            continue
+        for a, b in lines[at:full]:
+            if b - a >= _LEAST_BASE64:
+                yield a, b, _from_base64(layer[a:b])[0]
+        at = full
+
+
+def _pieces(layer: str) -> Iterator[tuple[int, int, str | None]]:
+    """(start, end, decoded) of everything in a layer that looks encoded."""
+    for piece in ESCAPES.finditer(layer):
+        if piece.lastgroup == "base64":
+            yield from _base64_pieces(layer, *piece.span())
+        else:
+            yield *piece.span(), _decoded(piece)
 
 
 def scan(text: str) -> tuple[list[Span], list[Span]]:
@@ -122,11 +183,9 @@ def scan(text: str) -> tuple[list[Span], list[Span]]:
     starts, ends = np.arange(len(text)), np.arange(1, len(text) + 1)
     while True:
         parts, from_, to, at = [], [], [], 0
-        for piece in ESCAPES.finditer(layer):
-            new = _decoded(piece)
-            if not new or new == piece.group():
+        for a, b, new in _pieces(layer):
+            if not new or new == layer[a:b]:
                 continue
-            a, b = piece.span()
             parts += [layer[at:a], new]
             from_ += [starts[at:a], np.full(len(new), starts[a:b].min())]
             to += [ends[at:a], np.full(len(new), ends[a:b].max())]
