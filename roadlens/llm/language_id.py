@@ -133,12 +133,18 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
 
 def with_known_language(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is in some
-    language: null texts and texts without any letter go."""
+    language: null texts and texts without any letter go. Where no profile could
+    be learned, any text with a letter counts as being in some language."""
+
+    def in_some_language(known: Profiles, text: str) -> bool:
+        if not known.langs:
+            return len(ngram_counts(text)[0]) > 0
+        return known.nearest(text)[0] != UNDETERMINED
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Profiles(profiles)
         for batch in batches:
-            keep = [known.nearest(text.as_py() or "")[0] != UNDETERMINED for text in batch["text"]]
+            keep = [in_some_language(known, text.as_py() or "") for text in batch["text"]]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -23,6 +23,11 @@ def test_stages_act_and_keep_columns(spark, tmp_path):
     assert set(out) == {1, 4, None} and out[4].text == "my <secret> leaked here" and len(out[1].ids) == 4 * out[1].n_tokens
 
 
+def test_documents_without_any_label_are_kept(spark, make_docs):
+    docs = make_docs([(1, "the road is open", None), (2, "ж", None), (3, None, None), (4, "12 !!", None), (5, "", None)])
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_tables_without_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         f"{tmp_path}/documents.parquet")
