@@ -184,9 +184,11 @@ def link_groups(parts: DataFrame, sets: DataFrame, docs: DataFrame, percent: int
 
     ``parts`` names the candidate group of every set with candidates. A group of
     more than ``block_bytes`` of text is dealt out to blocks, all of which also
-    get the group's most frequent texts. That connects nearly all of it; every
-    set outside the group's largest component then goes to all of its blocks,
-    so no pair that could connect anything is left out.
+    get the group's most frequent texts. What that leaves outside the group's
+    largest component is dealt to slices of ``block_bytes``. Each slice is then
+    compared with every other slice and with every block of the largest
+    component, one pair at a time, so no pair that could connect anything is left
+    out and no comparison holds more than two of them.
     """
     members = parts.join(sets.select(F.col("set_id").alias("v"), "rep", "copies", "bytes"), "v")
     blocks = members.groupBy("label").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
@@ -209,11 +211,17 @@ def link_groups(parts: DataFrame, sets: DataFrame, docs: DataFrame, percent: int
         return found
     labelled = stored(large.join(found.withColumnsRenamed({"v": "set_id"}), "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id")), "labelled-groups")
-    largest = labelled.groupBy("part", "label").count().groupBy("part").agg(
-        F.max_by("label", F.struct("count", "label")).alias("_largest"))
-    outside = labelled.join(largest, "part").filter("label != _largest").withColumn("_own", F.col("block")).withColumn(
-        "block", everywhere).filter("block != _own")
-    more = _confirmed_edges(labelled.select(*columns).unionByName(outside.select(*columns)), percent)
+    size = F.struct("members", "label")
+    largest = labelled.groupBy("part", "label").agg(F.count("*").alias("members"), F.sum(F.octet_length("text")).alias("bytes")).groupBy(
+        "part").agg(F.max_by("label", size).alias("_largest"),
+                    F.ceil((F.sum("bytes") - F.max_by("bytes", size)) / block_bytes).alias("slices"))
+    # Slices are numbered first, then the blocks of the largest component, which need no comparison with each other.
+    inside, places = F.col("label") == F.col("_largest"), F.col("slices") + F.col("blocks")
+    placed = labelled.join(largest, "part").filter("slices > 0").withColumn(
+        "_own", F.when(inside, F.col("slices") + F.col("block")).otherwise(F.pmod(F.xxhash64("set_id"), F.col("slices")))).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), F.when(inside, F.col("slices")).otherwise(places) - 1))).filter("_own != _other")
+    pairs = placed.withColumn("block", F.least("_own", "_other") * places + F.greatest("_own", "_other"))
+    more = _confirmed_edges(pairs.select(*columns), percent)
     return connected_components(stored(edges.unionByName(more), "more-links"))
 
 

@@ -1,6 +1,7 @@
 import random
 import re
 
+from roadlens.llm import near_duplicates as module
 from roadlens.llm.near_duplicates import near_duplicates
 
 
@@ -50,6 +51,26 @@ def test_large_groups_are_split_without_losing_links(spark, make_docs):
     assert result(near_duplicates(make_docs(rows), 80, block_bytes=3000)) == brute_force(rows, 80)
 
 
+def test_no_comparison_holds_a_whole_group_of_unlinked_texts(spark, make_docs, monkeypatch):
+    # One template with a third of its words replaced: texts that meet as candidates, though few are linked.
+    rng = random.Random(8)
+    template = [f"w{i}" for i in range(120)]
+    rows = []
+    for doc in range(150):
+        low = rng.randrange(80)
+        rows.append((doc, " ".join([*template[:low], *(f"x{rng.randrange(10**6)}" for _ in range(25)), *template[low + 25:]])))
+    rows += [(200 + i, rows[7 * i][1] + " end") for i in range(10)]
+    held, confirm = [], module._confirmed_edges
+
+    def recorded(members, percent):
+        held.append(members.groupBy("part", "block").count().agg({"count": "max"}).first()[0])
+        return confirm(members, percent)
+
+    monkeypatch.setattr(module, "_confirmed_edges", recorded)
+    assert result(near_duplicates(make_docs(rows), 85, block_bytes=8000)) == brute_force(rows, 85)
+    assert len(held) == 2 and max(held) < 70
+
+
 def test_empty_repeated_and_nameless_rows(spark, make_docs):
     assert near_duplicates(make_docs([])).count() == 0
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None), (2, "q " * 100_000)]
