@@ -14,6 +14,9 @@ found, and all bytes it covers are removed:
    give the common extension of two of them, so a comparison takes logarithmic
    time, and common extensions of neighbours are verified byte by byte. Two
    windows are equal if both their parts lie in one run of the sorted orders.
+4. An anchor with too many edges for one task has its windows compared one by
+   one, by 128-bit digests: first among neighbouring rows, then one carrier of
+   each distinct window with the carriers from elsewhere.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ from roadlens.llm.storage import stored
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 32
 SPAN = WINDOW_BYTES - ANCHOR_BYTES + 1  # grams in a window
-# Edge contexts compared together, on average.
+# Edge contexts compared together, on average, and the most of one anchor.
 EDGES_AT_ONCE = 5000
+# Edge contexts of larger anchors whose windows are held in memory at once.
+SPLIT_AT_ONCE = 2000
 
 _PLACE = np.uint64(0xFFFFFFFF)
 
@@ -176,16 +181,46 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray,
     return out
 
 
-def _edge_windows(docs: DataFrame, edges: DataFrame) -> DataFrame:
+def _single_windows(contexts: DataFrame) -> DataFrame:
+    """(doc, text_key, start, windows): repeated windows of contexts, however many
+    share an anchor. Only one carrier of each distinct window leaves a slice of
+    rows, so a common window doesn't pile up in the task that compares it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), SPLIT_AT_ONCE):
+                found, least = [], {}
+                for row in batch.slice(low, SPLIT_AT_ONCE).to_pylist():
+                    for k in range(row["windows"]):
+                        digest = hashlib.blake2b(row["bytes"][k:k + WINDOW_BYTES], digest_size=16).digest()
+                        place = row["doc"], row["start"] + k
+                        least[digest] = min(place, least.get(digest, place))
+                        found.append((digest, *place, row["text_key"]))
+                digests, docs, starts, keys = zip(*found, strict=True)
+                known = [(doc, start) > least[digest] for digest, doc, start, _ in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digests, pa.binary()), pa.array(docs, pa.int64()), pa.array(keys, pa.int64()),
+                     pa.array(starts, pa.int64()), pa.array(known)], ["digest", "doc", "text_key", "start", "known"])
+
+    single = stored(contexts.select("doc", "text_key", "start", "windows", "bytes").mapInArrow(
+        run, "digest binary, doc long, text_key long, start long, known boolean"), "single-windows")
+    earlier = F.rank().over(Window.partitionBy("digest").orderBy("doc", "start"))
+    met = single.filter("not known").withColumn("_place", earlier).filter("_place > 1")
+    columns = ["doc", "text_key", "start", F.lit(1).cast("long").alias("windows")]
+    return single.filter("known").select(*columns).unionByName(met.select(*columns))
+
+
+def _edge_windows(docs: DataFrame, edges: DataFrame, edges_at_once: int) -> DataFrame:
     """(doc, text_key, start, windows): runs of repeated windows in edge contexts."""
-    parts = 1 + edges.count() // EDGES_AT_ONCE
+    parts = 1 + edges.count() // edges_at_once
+    large = stored(edges.groupBy("anchor").count().filter(F.col("count") > edges_at_once).select("anchor"), "large-anchors")
     by_text = edges.groupBy("doc", F.col("place").bitwiseAND(0xFFFF).alias("text_key")).agg(
         F.collect_set(F.struct("anchor", "place")).alias("contexts"))
     cut = docs.join(by_text, ["doc", "text_key"]).select("doc", "text_key", F.to_binary("text", F.lit("utf-8")).alias("_bytes"),
                                                          F.explode("contexts").alias("c"))
     start, count = F.shiftright("c.place", 32), F.shiftright("c.place", 24).bitwiseAND(0xFF)
     texts = cut.select(
-        "doc", "text_key", start.alias("start"), count.alias("windows"),
+        "doc", "text_key", F.col("c.anchor").alias("anchor"), start.alias("start"), count.alias("windows"),
         F.shiftright("c.place", 16).bitwiseAND(0xFF).alias("distance"), F.pmod("c.anchor", F.lit(parts)).alias("part"),
         F.substring("_bytes", (start + 1).cast("int"), (count + WINDOW_BYTES - 1).cast("int")).alias("bytes"))
 
@@ -202,10 +237,18 @@ def _edge_windows(docs: DataFrame, edges: DataFrame) -> DataFrame:
         return pd.DataFrame({"doc": found["doc"], "text_key": found["text_key"], "start": found["start"] + first,
                              "windows": last - first})
 
-    return texts.groupBy("part").applyInPandas(compare, "doc long, text_key long, start long, windows long")
+    def compared(some: DataFrame) -> DataFrame:
+        return some.drop("anchor").groupBy("part").applyInPandas(compare, "doc long, text_key long, start long, windows long")
+
+    if large.isEmpty():
+        return compared(texts)
+    texts = stored(texts, "edge-contexts")
+    # Large anchors are few: each has more than edges_at_once edges.
+    return compared(texts.join(F.broadcast(large), "anchor", "left_anti")).unionByName(
+        _single_windows(texts.join(F.broadcast(large), "anchor", "left_semi")))
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every row.
 
     A byte of the UTF-8 text goes if it is covered by a 100-byte string that
@@ -221,7 +264,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     inside = judged.filter("repeated").select(
         "doc", F.col("place").bitwiseAND(0xFFFF).alias("text_key"), F.shiftright("place", 32).alias("start"),
         F.shiftright("place", 24).bitwiseAND(0xFF).alias("windows"))
-    edges = stored(_edge_windows(keyed, judged.filter("edge")), "edge-windows")
+    edges = stored(_edge_windows(keyed, judged.filter("edge"), edges_at_once), "edge-windows")
     runs = inside.unionByName(edges).groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "windows")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,6 +50,16 @@ def test_removed_bytes_equal_brute_force(spark, make_docs):
     assert {tuple(r) for r in remove_repeated_passages(make_docs(rows)).collect()} == brute_force(rows)
 
 
+def test_a_passage_in_many_documents_is_split_over_tasks(spark, make_docs):
+    rng = random.Random(5)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(260))
+    rows = made_up_rows()[:20]
+    for i in range(60):
+        around = ["".join(rng.choice("stuvwxyz ") for _ in range(90)) for _ in range(2)]
+        rows.append((3000 - i, around[0] + passage[i % 3:] + around[1]))
+    assert {tuple(r) for r in remove_repeated_passages(make_docs(rows), edges_at_once=10).collect()} == brute_force(rows)
+
+
 def test_periodic_empty_and_repeated_rows(spark, make_docs):
     rows = [(1, "a" * 350), (2, "ab" * 200), (3, None), (4, ""), (5, "short"), (6, "a" * 99), (7, "a" * 100), (8, "x" + "ba" * 70),
             (None, "a" * 120), (9, "0123456789" * 30), (9, "0123456789" * 30), (9, "another text " * 12), (10, "🚗" * 60)]
