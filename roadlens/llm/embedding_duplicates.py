@@ -24,7 +24,8 @@ NEIGHBOURS = 16
 BEAM = 32
 BRUTE_FORCE = 256          # smaller layers are scanned
 AUDITED, RECALL = 128, 0.98
-_CELLS = 1 << 23           # visited marks held at once
+_CELLS = 1 << 23           # visited marks, or numbers of compared vectors, held at once
+_PAIRS = 1 << 20           # links held before they are reduced to spanning edges
 
 
 class Graph:
@@ -100,17 +101,26 @@ class Graph:
             ids[active] = np.take_along_axis(np.hstack([ids[active], found]), best, 1)
             fresh[active] = np.take_along_axis(np.hstack([fresh[active], found >= 0]), best, 1)
 
-    def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, id) of the vectors found at ``least`` similarity or more. Beams
-        that are full of them are doubled."""
-        out, waiting = [], np.arange(len(queries))
+    def slices_within(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(query, id) of the vectors found at ``least`` similarity or more, a few
+        queries at a time: the wider the beam, the fewer. Beams that are full of
+        such vectors are doubled."""
+        waiting = np.arange(len(queries))
         while len(waiting):
             beam = min(beam, len(self.vectors))
-            ids, sims = self.search(queries[waiting], beam)
-            full = (sims.min(axis=1) >= least) & (beam < len(self.vectors))
-            r, c = np.nonzero((sims >= least) & ~full[:, None])
-            out.append((waiting[r], ids[r, c]))
-            waiting, beam = waiting[full], beam * 2
+            size, wider = max(1, _CELLS // (beam * self.vectors.shape[1])), []
+            for low in range(0, len(waiting), size):
+                some = waiting[low:low + size]
+                ids, sims = self.search(queries[some], beam)
+                full = (sims.min(axis=1) >= least) & (beam < len(self.vectors))
+                r, c = np.nonzero((sims >= least) & ~full[:, None])
+                yield some[r], ids[r, c]
+                wider.append(some[full])
+            waiting, beam = np.concatenate(wider), beam * 2
+
+    def within(self, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """All of ``slices_within`` at once."""
+        out = list(self.slices_within(queries, least, beam))
         return tuple(np.concatenate(x) for x in zip(*out, strict=True)) if out else (np.zeros(0, int), np.zeros(0, int))
 
 
@@ -145,6 +155,11 @@ def _spanning_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
         label = new
 
 
+def _connected(src: np.ndarray, dst: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Spanning edges of earlier ones and new pairs together."""
+    return _spanning_edges(np.concatenate([src, *(a for a, _ in pairs)]), np.concatenate([dst, *(b for _, b in pairs)]))
+
+
 def _search_shards(rows: DataFrame, least: float) -> DataFrame:
     """(node, n_links, linked): link counts (``linked`` null) and connecting edges.
 
@@ -174,12 +189,19 @@ def _search_shards(rows: DataFrame, least: float) -> DataFrame:
                     graph = Graph(vectors.astype(np.float32))
                     beam = audited_beam(graph, least)
                 ids = part[0]
-                query, found = graph.within(exact.astype(np.float32), least - 1e-5, beam)
-                sure = np.einsum("ij,ij->i", exact[query], vectors[found]) >= least
-                sure &= ids[query] != nodes[found]
-                query, found = query[sure], found[sure]
-                counts = np.bincount(query, weights=copies[found], minlength=len(ids)).astype(np.int64)
-                src, dst = _spanning_edges(ids[query], nodes[found])
+                counts = np.zeros(len(ids), np.int64)
+                src, dst, pairs, waiting = ids[:0], ids[:0], [], 0
+                for query, found in graph.slices_within(exact.astype(np.float32), least - 1e-5, beam):
+                    sure = np.einsum("ij,ij->i", exact[query], vectors[found]) >= least
+                    sure &= ids[query] != nodes[found]
+                    query, found = query[sure], found[sure]
+                    np.add.at(counts, query, copies[found])
+                    pairs.append((ids[query], nodes[found]))
+                    waiting += len(query)
+                    if waiting > _PAIRS:
+                        src, dst = _connected(src, dst, pairs)
+                        pairs, waiting = [], 0
+                src, dst = _connected(src, dst, pairs)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([ids, dst])), pa.array(np.concatenate([counts, np.zeros(len(dst), np.int64)])),
                      pa.array(np.concatenate([np.zeros(len(ids), np.int64), src]),

@@ -42,6 +42,14 @@ def test_large_clusters_widen_the_beam():
     assert found >= 0.98 * (vectors @ vectors.T >= 0.9).sum()
 
 
+def test_links_of_large_clusters_come_in_slices():
+    rng = np.random.default_rng(3)
+    vectors = (rng.normal(size=(1, 32)) + rng.normal(size=(3000, 32)) * 0.1).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    sizes = [len(query) for query, _ in Graph(vectors).slices_within(vectors[:1000], 0.9, 32)]
+    assert sum(sizes) >= 0.98 * (vectors[:1000] @ vectors.T >= 0.9).sum() and max(sizes) < sum(sizes) / 8
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, None), (4, [0.0, 0.0]), (5, [1.0, None]), (6, [float("nan"), 1.0]),
             (7, [1.0, 0.0]), (8, [1.0, 0.0, 0.0]), (9, []), (None, [1.0, 0.0]), (7, [1.0, 0.0])]
