@@ -78,15 +78,20 @@ def ttl_hit_rate(served: DataFrame) -> DataFrame:
                       "logged_hits", percent(F.col("logged_hits"), F.col("reads")).alias("logged_hit_rate"))
 
 
+def numbered(entries: DataFrame) -> DataFrame:
+    """Entries with the number of the run that published them; others have 0."""
+    return entries if "write_no" in entries.columns else entries.withColumn("write_no", F.lit(0).cast("long"))
+
+
 def report_entries(entries: DataFrame) -> DataFrame:
-    return entries.filter(F.col("key").startswith(REPORT_PREFIX))
+    return numbered(entries).filter(F.col("key").startswith(REPORT_PREFIX))
 
 
 def published_report_state(entries: DataFrame) -> DataFrame:
     """Current value of each published report key, decoded."""
     current = report_entries(entries).groupBy("key").agg(
         F.count(F.lit(1)).alias("writes"),
-        F.max_by(F.struct("written_at", "value"), "written_at").alias("_cur"),
+        F.max_by(F.struct("written_at", "value"), F.struct("written_at", "write_no")).alias("_cur"),
     )
     table = decode_string_table(F.col("_cur.value"))
     return current.select(
@@ -109,7 +114,7 @@ def report_lookup(requests: DataFrame, entries: DataFrame, bucket_seconds: int =
     reqs = requests.select("run", "seq", F.col("key").alias("report"), "ts",
                            F.concat(F.lit(REPORT_PREFIX), F.col("key")).alias("entry_key"))
     tables = report_entries(entries).groupBy(F.col("key").alias("entry_key"), "written_at").agg(
-        F.max("value").alias("_value")).select("entry_key", "written_at", decode_string_table(F.col("_value")).alias("_table"))
+        F.max_by("value", F.struct("write_no", "value")).alias("_value")).select("entry_key", "written_at", decode_string_table(F.col("_value")).alias("_table"))
     matched = asof_latest(reqs, tables.select("entry_key", "written_at"), "entry_key", "ts", "written_at", [],
                           bucket_seconds=bucket_seconds).withColumn("written_at", F.col("match.written_at"))
     decoded = matched.join(tables, ["entry_key", "written_at"], "left")
@@ -232,8 +237,9 @@ LEFT JOIN ({STORED_EVENTS_SQL}) s ON u.value IS NULL AND s.source_id IS NOT NULL
 
 def live_entries(entries: DataFrame, now: Column) -> DataFrame:
     """(key, value, written_at, expires_at) of each key's latest write up to
-    ``now``, where it hasn't expired; of writes at one time the longest-lived counts."""
-    order = F.struct("written_at", F.col("expires_at").isNull(), "expires_at")
-    current = entries.filter(F.col("written_at") <= now).groupBy("key").agg(
+    ``now``, where it hasn't expired; of writes at one time the one published last
+    counts, then the longest-lived."""
+    order = F.struct("written_at", "write_no", F.col("expires_at").isNull(), "expires_at")
+    current = numbered(entries).filter(F.col("written_at") <= now).groupBy("key").agg(
         F.max_by(F.struct("value", "written_at", "expires_at"), order).alias("_entry")).select("key", "_entry.*")
     return current.filter(F.col("expires_at").isNull() | (F.col("expires_at") > now))

@@ -107,10 +107,13 @@ def published_values(reports: dict[str, DataFrame]) -> DataFrame:
         F.col("rows").cast("bigint"))
 
 
-def publish_reports(entries: DataFrame, store: str, written_at) -> None:
-    """Append report entries (no expiry) to the key/value table at ``store``."""
+def publish_reports(entries: DataFrame, store: str, written_at, write_no: int) -> None:
+    """Append report entries (no expiry) to the key/value table at ``store``.
+
+    ``write_no`` names the run; of entries with equal key and time, readers take
+    the one with the largest."""
     (entries.select("key", "value", F.lit(written_at).cast("timestamp").alias("written_at"),
-                    F.lit(None).cast("timestamp").alias("expires_at"))
+                    F.lit(None).cast("timestamp").alias("expires_at"), F.lit(write_no).cast("long").alias("write_no"))
      .write.mode("append").parquet(store))
 
 

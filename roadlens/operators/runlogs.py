@@ -54,8 +54,9 @@ def run_log_scan(lines: DataFrame) -> DataFrame:
     data_order = Window.partitionBy("file_name").orderBy("line_no")
     prev_sec = F.lag("seconds_elapsed").over(data_order)
     prev_hdr = F.lag("_headers_so_far").over(data_order)
-    starts = F.when(prev_hdr.isNull(), F.lit(0)).when(
-        (F.col("_headers_so_far") > prev_hdr) | (F.col("seconds_elapsed") < prev_sec), F.lit(1)).otherwise(F.lit(0))
+    # A first data line after a repeated header belongs to a second run; the first logged nothing.
+    starts = F.when((F.col("_headers_so_far") > F.coalesce(prev_hdr, F.lit(0))) | (F.col("seconds_elapsed") < prev_sec),
+                    F.lit(1)).otherwise(F.lit(0))
     segmented = parsed.withColumn("_start", starts).withColumn(
         "segment", (F.lit(1) + F.sum("_start").over(data_order.rowsBetween(Window.unboundedPreceding, 0)))
         .cast("int"))

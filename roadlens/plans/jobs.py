@@ -9,6 +9,7 @@ write them under a fresh folder in the application's checkpoint directory
 from __future__ import annotations
 
 import logging
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -446,10 +447,10 @@ def publish_stored_reports(spark: SparkSession, reports_root: str, store: str, w
     """Publish every stored, non-empty report, by default as of the current time;
     returns the entries written."""
     values = pb.published_values(pb.read_reports(spark, reports_root))
-    if written_at is None:
-        written_at = datetime.now(timezone.utc)
-    pb.publish_reports(values, store, written_at)
-    written = spark.read.parquet(store).filter(F.col("written_at") == F.lit(written_at))
+    started = datetime.now(timezone.utc)
+    write_no = time.time_ns() // 1000
+    pb.publish_reports(values, store, started if written_at is None else written_at, write_no)
+    written = spark.read.parquet(store).filter(F.col("write_no") == write_no)
     return written.select("key", "value").join(values.select("key", "rows"), "key")
 
 

@@ -53,8 +53,8 @@ def access_log(spark: SparkSession, base_dir: str, *columns: str, where: Column
 
 def keyed_entries(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
     """Writes to the key/value store; with those published to the table at
-    ``published``, which replace earlier entries of their keys by being later."""
-    landed = read_table(spark, base_dir, KEYED_ENTRIES)
+    ``published``, whose ``write_no`` puts them after landed writes of the same time."""
+    landed = read_table(spark, base_dir, KEYED_ENTRIES).withColumn("write_no", F.lit(0).cast("long"))
     return landed if published is None else landed.unionByName(spark.read.parquet(published))
 
 

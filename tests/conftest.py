@@ -1,19 +1,12 @@
-import os
 import sys
 import tempfile
 from pathlib import Path
 
 import pytest
+from frames import tables_dir
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-# Folder holding sf0.001, sf0.01 and sf0.1; there is deliberately no default.
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(DATA_ROOT, scale)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB statement of the same query."""
+"""The test tables, and helpers that compare a Spark result with a DuckDB statement of the same query."""
 
 from __future__ import annotations
 
@@ -11,6 +11,13 @@ import pandas as pd
 TABLES = ["zones", "observations", "capture_log", "payloads", "access_log", "keyed_entries", "run_log_lines",
           "item_starts"]
 
+# Folder holding sf0.001, sf0.01 and sf0.1; there is deliberately no default.
+DATA_ROOT = os.environ["TEST_DATA_DIR"]
+
+
+def tables_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(DATA_ROOT, scale)
+
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()

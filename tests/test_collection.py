@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows, duck
 from roadlens.operators import events, feed, incidents
-from roadlens.operators.lookups import live_entries
+from roadlens.operators.lookups import live_entries, report_lookup
 from roadlens.plans import jobs
-from roadlens.sources.tables import read_table
+from roadlens.session import new_run_folder
+from roadlens.sources.tables import keyed_entries, read_table
 
 
 def _rows(spark, sf, name):
@@ -157,6 +158,20 @@ def test_publish_to_store(spark, sf_small):
     assert set(got) == alive | set(new) and {r.written_at for r in new.values()} == {now}
 
 
+def test_published_entries_win_and_stay_single(spark, sf_small):
+    store = f"{new_run_folder(spark, 'published-twice')}/entries"
+    for _ in range(2):
+        got = jobs.publish_to_store(spark, sf_small, store).collect()
+        assert len(got) == len({r.key for r in got})
+    new = {r.key: r for r in got if r.published}
+    state = {r.key: r.rows for r in jobs.published_report_state(spark, sf_small, store).collect()}
+    assert all(state[key] == r.rows for key, r in new.items())
+    late = spark.createDataFrame([("r", 1, "by_comuna", max(r.written_at for r in new.values()))],
+                                 "run string, seq long, key string, ts timestamp")
+    served = report_lookup(late, keyed_entries(spark, sf_small, store)).orderBy("row_pos").collect()
+    assert [r.cells for r in served] == json.loads(new["analytics:by_comuna"].value)
+
+
 def test_stored_ids_are_those_of_the_stored_events(spark, sf):
     observations = read_table(spark, sf, "observations")
     ids, stored = events.stored_ids(observations), events.dedup_source_id(observations).select("source_id")

@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import DATA_ROOT
+from frames import DATA_ROOT
 from roadlens.plans import jobs
 
 SCALES = ["sf0.01", "odd"]

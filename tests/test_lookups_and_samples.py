@@ -5,8 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import tables_dir
-from frames import assert_same_rows, duck
+from frames import assert_same_rows, duck, tables_dir
 from roadlens.operators import events as ev
 from roadlens.operators import lookups as lk
 from roadlens.plans import jobs

@@ -1,7 +1,6 @@
 import pytest
 
-from conftest import tables_dir
-from frames import assert_same_rows, duck
+from frames import assert_same_rows, duck, tables_dir
 from roadlens.operators import events as ev
 from roadlens.operators import incidents as inc
 from roadlens.plans import jobs

@@ -5,7 +5,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import DATA_ROOT
+from frames import DATA_ROOT
+from roadlens.operators.runlogs import run_log_scan
 from roadlens.plans import jobs
 
 DB, CACHE = "PostgreSQL (Cálculo al Vuelo)", "Redis (Caché Analítico)"
@@ -30,7 +31,7 @@ def _expected(scale):
                 continue
             f = text.split(",")
             sec = float(f[1])
-            if prev is not None and (header_seen or sec < prev):
+            if header_seen or (prev is not None and sec < prev):
                 seg += 1
             header_seen = False
             prev = sec
@@ -53,6 +54,19 @@ def test_run_log_scan(spark, scale):
     assert got == want
 
 
+def test_first_segment_after_repeated_headers(spark):
+    header, data = "timestamp,seconds_elapsed,total_queries,hit_rate,avg_latency_ms", "10:00:00,{},100,50.0,0.4"
+    files = {"two-headers.csv": ([header, header, data.format(1), data.format(2)], [2, 2]),
+             "empty-line-first.csv": (["", header, data.format(1), header, data.format(2)], [2, 3]),
+             "plain.csv": ([header, "", data.format(1), data.format(0)], [1, 2])}
+    lines = spark.createDataFrame([(name, i + 1, line) for name, (text, _) in files.items() for i, line in enumerate(text)],
+                                  "file_name string, line_no long, line string")
+    got = {}
+    for r in sorted(run_log_scan(lines).collect()):
+        got.setdefault(r.file_name, []).append(r.segment)
+    assert got == {name: segments for name, (_, segments) in files.items()}
+
+
 def _label(stem):
     u = stem.upper()
     return DB if "POSTGRES" in u else CACHE if "REDIS" in u else u

@@ -6,8 +6,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
-from frames import assert_same_rows, duck
+from frames import assert_same_rows, duck, tables_dir
 from roadlens.functions.geo import EARTH_RADIUS_M
 from roadlens.operators import incidents as inc
 from roadlens.operators import spatial as sp

@@ -9,8 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import DATA_ROOT
-from frames import assert_same_rows, duck
+from frames import DATA_ROOT, assert_same_rows, duck
 from roadlens.operators import incidents as inc
 from roadlens.operators.suppression import first_per_period
 from roadlens.plans import jobs

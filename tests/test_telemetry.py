@@ -1,8 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
-from frames import assert_same_rows, duck
+from frames import assert_same_rows, duck, tables_dir
 from roadlens.functions.windows import asof_latest, running_totals
 from roadlens.operators import lookups as lk
 from roadlens.operators import telemetry as tm

@@ -11,8 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
-from frames import assert_same_rows, duck
+from frames import assert_same_rows, duck, tables_dir
 from roadlens.functions.windows import previous_time
 from roadlens.operators import events as ev
 from roadlens.operators import feed as fd
