@@ -16,6 +16,7 @@ from roadlens.llm import (
     secret_scan,
     token_counts,
     url_filter,
+    whitening,
 )
 from roadlens.sources.tables import read_table
 
@@ -70,3 +71,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     return byte_bpe.round_trip_digests(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four directions of largest variance, at unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
