@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 BASE = 0x9E3779B97F4A7C15  # odd, hence invertible modulo 2**64
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -22,6 +23,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+_LONG_WORD = 256
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def utf8_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -63,6 +66,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def unmix(h: np.ndarray) -> np.ndarray:
+    """The values that ``mix`` scrambled."""
+    h = (h ^ (h >> np.uint64(32))) * np.uint64(pow(0xC4CEB9FE1A85EC53, -1, 1 << 64))
+    h = (h ^ (h >> np.uint64(29)) ^ (h >> np.uint64(58))) * np.uint64(pow(0xFF51AFD7ED558CCD, -1, 1 << 64))
+    return h ^ (h >> np.uint64(33))
+
+
 def prefix_hashes(data: np.ndarray, base: int = BASE) -> np.ndarray:
     """Prefix sums from which ``substring_hashes`` reads any substring's hash."""
     out = np.zeros(len(data) + 1, dtype=np.uint64)
@@ -76,6 +86,25 @@ def substring_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix((prefix[ends] - prefix[starts]) * powers(inverse, len(prefix))[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of every word [start, end), eight bytes at a time. Unlike polynomial
+    hashes, these don't coincide for long words built to a pattern."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    length = ends - starts
+    out = mix(length.astype(np.uint64))
+    going = np.flatnonzero(length <= _LONG_WORD)
+    for at in range(0, _LONG_WORD, 8):
+        going = going[length[going] > at]
+        if not len(going):
+            break
+        part = eight[starts[going] + at] & _FIRST_BYTES[np.minimum(length[going] - at, 8)]
+        out[going] = mix((out[going] ^ part) + np.uint64(BASE))
+    for i in np.flatnonzero(length > _LONG_WORD):
+        out[i] = xxhash.xxh64_intdigest(data[starts[i]:ends[i]].tobytes())
+    return out
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first byte, end byte, hash) of every word of the rows; no word crosses rows."""
     inside = _IS_WORD[data]
@@ -87,7 +116,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return starts, ends, substring_hashes(prefix_hashes(_LOWER[data]), starts, ends)
+    return starts, ends, word_hashes(_LOWER[data], starts, ends)
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from roadlens.llm import (
     decontamination,
     embedding_duplicates,
     language_id,
+    language_model,
     near_duplicates,
     repeated_passages,
     secret_scan,
@@ -76,3 +77,11 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding along the four directions of largest variance, at unit variance."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model of the corpus. A seventh of the
+    documents is kept out of the counts, so that the model can be judged by it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return language_model.score(docs, language_model.learn(docs.filter(~held_out))).withColumn("held_out", held_out)
