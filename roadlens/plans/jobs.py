@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.timefmt import utc_iso
+from roadlens.operators import cache_size as cs
 from roadlens.operators import events as ev
 from roadlens.operators import feed as fd
 from roadlens.operators import incidents as inc
@@ -236,6 +237,11 @@ def _operational_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tb.access_log(spark, tables_dir, "key", "ts", "outcome", where=F.col("workload") == F.lit(tm.OPERATIONAL))
 
 
+def lru_hit_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hit rate of a least-recently-used cache at every size, per load test."""
+    return cs.lru_hit_curve(tb.access_log(spark, tables_dir, "key", where=F.col("workload") == F.lit(tm.OPERATIONAL)))
+
+
 def cache_key_reuse_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.key_reuse_gaps(_operational_reads(spark, tables_dir))
 
