@@ -337,10 +337,13 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return admitted.select(*[c for c in fd.NORMALIZED_COLUMNS if c != "event_uuid"])
 
 
-def ingest_feed(spark: SparkSession, event_table: str, quarantine: str, capture_log: DataFrame,
-                payloads: DataFrame, capture_counts: str | None = None) -> DataFrame:
+def ingest_feed(spark: SparkSession, event_table: str | list[str], quarantine: str, capture_log: DataFrame,
+                payloads: DataFrame, capture_counts: str | None = None, into: str | None = None) -> DataFrame:
     """Append the new events of archived captures to the event table.
 
+    Where the table's folders must stay as they are, name them all and write ``into``
+    another one.
+
     Rejected items go to ``quarantine`` with their reason before any id is
     claimed. When ``capture_counts`` is given, the number of events each
     capture newly stored is appended there. Returns the appended rows, read
@@ -353,7 +356,9 @@ def ingest_feed(spark: SparkSession, event_table: str, quarantine: str, capture_
     normalized.filter(F.col("reason").isNotNull()).select(
         "capture_id", "entry_seq", "item_pos", "source_id", "reason").write.mode("append").parquet(quarantine)
     accepted = normalized.filter(F.col("reason").isNull()).drop("reason")
-    table = ig.read_event_table(spark, event_table)
+    folders = [event_table] if isinstance(event_table, str) else event_table
+    into = into or folders[0]
+    table = ig.read_event_table(spark, *folders)
     after = ig.max_ingest_seq(table)
     # ``fresh`` reads the event table, and Spark refreshes plans that read a
     # path once it is written, so everything derived from it is written
@@ -362,10 +367,10 @@ def ingest_feed(spark: SparkSession, event_table: str, quarantine: str, capture_
     if capture_counts is not None:
         fresh.groupBy("capture_id").agg(F.count(F.lit(1)).alias("new_events")).write.mode("append").parquet(
             capture_counts)
-    ig.write_event_table(ig.assign_ingest_seq(fresh, after), event_table)
+    ig.write_event_table(ig.assign_ingest_seq(fresh, after), into)
     fresh.unpersist()
     normalized.unpersist()
-    return ig.read_event_table(spark, event_table).filter(F.col("ingest_seq") > F.lit(after)).select(
+    return ig.read_event_table(spark, into).filter(F.col("ingest_seq") > F.lit(after)).select(
         *ig.TABLE_COLUMNS)
 
 
