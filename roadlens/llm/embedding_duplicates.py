@@ -139,7 +139,7 @@ def audited_beam(graph: Graph, least: float) -> int:
     return beam
 
 
-def _spanning_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spanning_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges (smallest, member) that connect what the pairs (a, b) connect."""
     nodes, flat = np.unique(np.concatenate([a, b]), return_inverse=True)
     x, y = flat[:len(a)], flat[len(a):]
@@ -157,7 +157,7 @@ def _spanning_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _connected(src: np.ndarray, dst: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Spanning edges of earlier ones and new pairs together."""
-    return _spanning_edges(np.concatenate([src, *(a for a, _ in pairs)]), np.concatenate([dst, *(b for _, b in pairs)]))
+    return spanning_edges(np.concatenate([src, *(a for a, _ in pairs)]), np.concatenate([dst, *(b for _, b in pairs)]))
 
 
 def _search_shards(rows: DataFrame, least: float) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.llm.embedding_duplicates import spanning_edges
 from roadlens.llm.hashing import BASE, mix, shingles, utf8_slices
 from roadlens.llm.storage import likely_in, stored
 from roadlens.operators.spatial import connected_components
@@ -84,10 +85,11 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
     """(src, dst) edges that connect all sets which meet in a bucket.
 
-    There is one bucket for each chunk and each value of it that may differ.
-    Sets that meet within a batch are connected on the spot, so a bucket that
-    holds a large part of all sets leaves each batch as one row. The rest is one
-    shuffle by bucket, where each set is connected to the one before it.
+    There is one bucket for each chunk and each value of it that may differ. What
+    meets within a batch is connected on the spot, by one edge less than there are
+    sets, and then goes to its buckets under one name. So of many copies, each
+    batch sends a single set on. The rest is one shuffle by bucket, where each
+    set is connected to the one before it.
     """
     bounds = chunk_bounds(percent)
 
@@ -95,18 +97,26 @@ def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             ids = batch["set_id"].to_numpy()
             values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint16).reshape(-1, SIGNATURE_VALUES)
+            buckets, firsts, met, others = [], [], [], []
             for low, high in zip(bounds[:-1], bounds[1:], strict=True):
                 for wrong in range(low, high):
                     key = np.full(len(values), wrong, np.uint64)
                     for k in range(low, high):
                         if k != wrong:
                             key = mix(key * np.uint64(BASE) + values[:, k])
-                    _, first, group = np.unique(key, return_index=True, return_inverse=True)
-                    met = ids[first[group]]
-                    # Finished edges need no bucket; a place of their own spreads them.
-                    key = np.where(met == ids, key, mix(key ^ ids.view(np.uint64)))
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids), pa.array(met)],
-                                                     ["bucket", "set_id", "met"])
+                    bucket, first, group = np.unique(key, return_index=True, return_inverse=True)
+                    later = np.flatnonzero(first[group] != np.arange(len(ids)))
+                    buckets.append(bucket)
+                    firsts.append(first)
+                    met.append(ids[first[group[later]]])
+                    others.append(ids[later])
+            smallest, member = spanning_edges(np.concatenate(met), np.concatenate(others))
+            place = np.searchsorted(np.append(member, ids.max()), ids)
+            name = np.where(np.append(member, 0)[place] == ids, np.append(smallest, 0)[place], ids)
+            sent = name[np.concatenate(firsts)]
+            # Finished edges need no bucket; a place of their own spreads them.
+            for key, to, by in ((np.concatenate(buckets), sent, sent), (mix(member.view(np.uint64)), member, smallest)):
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(to), pa.array(by)], ["bucket", "set_id", "met"])
 
     met = sets.select("set_id", "signature").mapInArrow(run, "bucket long, set_id long, met long")
     before = F.lag("set_id").over(Window.partitionBy("bucket").orderBy("set_id"))
