@@ -131,45 +131,69 @@ def read_ttl_passes(spark, state_root: str, period_s: int = 60) -> DataFrame:
 
 # -- incident report ---------------------------------------------------------
 
-CELL_DDL = "tipo_incidente STRING, fecha DATE, _cell_lat DOUBLE, _cell_lon DOUBLE"
-REPORT_DELTA_DDL = "fecha DATE, comuna STRING, tipo STRING, total BIGINT"
+def first_sightings(observations: DataFrame) -> DataFrame:
+    """(first, last) of every source id that a micro-batch holds rows of: the event
+    stored for it, and its latest ``ingest_seq``.
+
+    The stream's state store keeps the first event of each id, so no micro-batch reads
+    what earlier ones stored. Events without an id are each their own.
+    """
+    event = F.struct(*(c for c in observations.columns if c != "description"))
+    own = F.when(F.col("source_id").isNull(), F.col("ingest_seq"))
+    return observations.filter(fits_event_table(observations)).groupBy("source_id", own.alias("_own")).agg(
+        F.min_by(event, "ingest_seq").alias("first"), F.max("ingest_seq").alias("last"))
 
 
-def _report_batch(sink: BatchLog):
-    """One micro-batch of landed observations, arriving in ingest_seq order.
+def _new_events(touched: DataFrame, sink: BatchLog, batch_id: int, attempt: str) -> tuple[DataFrame, int | None]:
+    """The events that this micro-batch stores, written first as several results come
+    from them, and its latest ``ingest_seq``.
 
-    State is two committed tables: the source ids already stored and the
-    incident cells already taken. A batch stores the first valid row per new
-    id, takes the first complete stored row per new cell, and writes the
-    report counts of its new incidents.
+    Rows arrive in ``ingest_seq`` order, so ids first seen earlier have an event from
+    before the last committed row.
     """
+    sink.write("touched", touched.select("first.*", "last"), batch_id, attempt)
+    rows = sink.spark.read.parquet(sink.attempt_path("touched", batch_id, attempt))
+    before, latest = sink.high_seq(), rows.agg(F.max("last")).first()[0]
+    new = rows if before is None else rows.filter(F.col("ingest_seq") > F.lit(before))
+    return new, before if latest is None else latest
+
+
+def _held_on(sink: BatchLog, table: str, ddl: str, day: str, days_of: DataFrame) -> DataFrame:
+    """Committed rows of the days that ``days_of`` holds; ``table`` is partitioned by ``day``."""
+    days = [r[0] for r in days_of.select(day).distinct().collect()]
+    return sink.read(table, ddl, f"{day} DATE").filter(F.col(day).isin(days))
+
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+CELL_DDL = "tipo_incidente STRING, _cell_lat DOUBLE, _cell_lon DOUBLE"
+REPORT_DELTA_DDL = "fecha DATE, comuna STRING, tipo STRING, total BIGINT"
+
+
+def _report_batch(sink: BatchLog):
+    """One micro-batch of ``first_sightings``: takes the first complete event per new
+    incident cell, and writes the report counts of its new incidents. Of the cells
+    already taken, only those of the batch's days are read."""
+
+    def process(touched: DataFrame, batch_id: int) -> None:
         if sink.is_committed(batch_id):
             return
         attempt = sink.new_attempt()
-        batch = batch.persist()
-        valid = batch.filter(fits_event_table(batch))
-        firsts = first_per_key(valid, ["source_id"], ["ingest_seq"], keep_null_key="source_id")
-        seen_ids = sink.read("ids", "source_id STRING").select("source_id")
-        stored = ig.absent_from(firsts, seen_ids, ["source_id"]).persist()
-        first_cells = first_per_key(inc.incident_keys(stored), inc.CELL_KEY, ["ingest_seq"])
-        seen_cells = sink.read("cells", CELL_DDL).select(*inc.CELL_KEY)
+        events, high = _new_events(touched, sink, batch_id, attempt)
+        first_cells = first_per_key(inc.incident_keys(events), inc.CELL_KEY, ["ingest_seq"]).persist()
+        seen_cells = _held_on(sink, "cells", CELL_DDL, "fecha", first_cells)
         fresh = ig.absent_from(first_cells, seen_cells, inc.CELL_KEY).persist()
-        # Each state table is written after everything computed from it.
+        # The cells are written after everything computed from them.
         sink.write("report_deltas", inc.report_temporal(inc.project_incidents(fresh)), batch_id, attempt)
-        sink.write("cells", fresh.select(*inc.CELL_KEY), batch_id, attempt)
-        sink.write("ids", stored.filter(F.col("source_id").isNotNull()).select("source_id"), batch_id, attempt)
-        sink.commit(batch_id, attempt)
-        for df in (fresh, stored, batch):
+        sink.write("cells", fresh.select(*inc.CELL_KEY), batch_id, attempt, partition_by=["fecha"])
+        sink.commit(batch_id, attempt, high)
+        for df in (fresh, first_cells):
             df.unpersist()
 
     return process
 
 
 def start_report_temporal(observations: DataFrame, state_root: str, trigger: dict) -> StreamingQuery:
-    writer = observations.writeStream.foreachBatch(_report_batch(BatchLog(observations.sparkSession, state_root)))
-    return _start(writer, state_root, trigger)
+    process = _report_batch(BatchLog(observations.sparkSession, state_root))
+    return _start(first_sightings(observations).writeStream.outputMode("update").foreachBatch(process), state_root, trigger)
 
 
 def read_report_temporal(spark, state_root: str) -> DataFrame:
@@ -185,33 +209,29 @@ ALERT_DDL = "hour TIMESTAMP_NTZ, cell_lat DOUBLE, cell_lon DOUBLE, raised_by BIG
 
 
 def _surge_batch(sink: BatchLog, k: int, places: int):
-    """One micro-batch of landed observations, arriving in ingest_seq order: new
-    events are counted on from what their hour and cell already held, and the
-    one that makes ``k`` raises the alert."""
+    """One micro-batch of ``first_sightings``: new events are counted on from what
+    their hour and cell already held, and the one that makes ``k`` raises the alert."""
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(touched: DataFrame, batch_id: int) -> None:
         if sink.is_committed(batch_id):
             return
         attempt = sink.new_attempt()
-        firsts = first_per_key(batch.filter(fits_event_table(batch)), ["source_id"], ["ingest_seq"],
-                               keep_null_key="source_id")
-        stored = ig.absent_from(firsts, sink.read("ids", "source_id STRING"), ["source_id"]).persist()
-        placed = stored.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("type") != "")).select(
+        events, high = _new_events(touched, sink, batch_id, attempt)
+        placed = events.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & (F.col("type") != "")).select(
             "ingest_seq", F.date_trunc("hour", "observed_at").cast("timestamp_ntz").alias("hour"),
             positive_zero(round_exact(F.col("lat"), places)).alias("cell_lat"),
             positive_zero(round_exact(F.col("lon"), places)).alias("cell_lon"))
-        fresh = placed.groupBy(*SURGE_KEY).agg(F.count(F.lit(1)).alias("events"),
-                                               F.sort_array(F.collect_list("ingest_seq")).alias("_arrived")).persist()
-        held = sink.read("surges", SURGE_DDL).join(fresh.select(*SURGE_KEY), SURGE_KEY, "left_semi").groupBy(
+        fresh = placed.groupBy(*SURGE_KEY).agg(
+            F.count(F.lit(1)).alias("events"), F.sort_array(F.collect_list("ingest_seq")).alias("_arrived")).withColumn(
+            "day", F.to_date("hour")).persist()
+        held = _held_on(sink, "surges", SURGE_DDL, "day", fresh).join(fresh.select(*SURGE_KEY), SURGE_KEY, "left_semi").groupBy(
             *SURGE_KEY).agg(F.sum("events").alias("_held"))
         raised_by = F.get("_arrived", (k - 1 - F.coalesce("_held", F.lit(0))).cast("int"))
         alerts = fresh.join(held, SURGE_KEY, "left").select(*SURGE_KEY, raised_by.alias("raised_by"))
         sink.write("alerts", alerts.filter(F.col("raised_by").isNotNull()), batch_id, attempt)
-        sink.write("surges", fresh.drop("_arrived"), batch_id, attempt)
-        sink.write("ids", stored.filter(F.col("source_id").isNotNull()).select("source_id"), batch_id, attempt)
-        sink.commit(batch_id, attempt)
-        for df in (fresh, stored):
-            df.unpersist()
+        sink.write("surges", fresh.drop("_arrived"), batch_id, attempt, partition_by=["day"])
+        sink.commit(batch_id, attempt, high)
+        fresh.unpersist()
 
     return process
 
@@ -221,13 +241,14 @@ def start_surge_alerts(observations: DataFrame, state_root: str, trigger: dict,
     """Alert once when a cell (degrees rounded to ``places``) collects ``k`` new
     events within one clock hour, however late they land."""
     sink = BatchLog(observations.sparkSession, state_root)
-    return _start(observations.writeStream.foreachBatch(_surge_batch(sink, k, places)), state_root, trigger)
+    return _start(first_sightings(observations).writeStream.outputMode("update").foreachBatch(_surge_batch(sink, k, places)),
+                  state_root, trigger)
 
 
 def read_surge_alerts(spark, state_root: str) -> DataFrame:
     """Every alert raised so far, with its group's events up to now."""
     sink = BatchLog(spark, state_root)
-    events = sink.read("surges", SURGE_DDL).groupBy(*SURGE_KEY).agg(F.sum("events").cast("bigint").alias("events"))
+    events = sink.read("surges", SURGE_DDL, "day DATE").groupBy(*SURGE_KEY).agg(F.sum("events").cast("bigint").alias("events"))
     return sink.read("alerts", ALERT_DDL).join(events, SURGE_KEY).select(*SURGE_KEY, "events", "raised_by")
 
 

@@ -181,9 +181,21 @@ def test_replayed_batch_adds_nothing(spark):
     sf = os.path.join(DATA_ROOT, SCALE)
     root = new_run_folder(spark, "replay")
     sink = st.BatchLog(spark, root)
-    batch = tb.observations(spark, sf).filter(F.col("ingest_seq") < 500)
+    batch = st.first_sightings(tb.observations(spark, sf).filter(F.col("ingest_seq") < 500))
     process = st._report_batch(sink)
     process(batch, 0)
     before = st.read_report_temporal(spark, root).collect()
     process(batch, 0)
     assert sorted(st.read_report_temporal(spark, root).collect()) == sorted(before)
+
+
+def test_report_batches_read_only_their_own_days(spark):
+    observations = tb.observations(spark, os.path.join(DATA_ROOT, SCALE))
+    sink = st.BatchLog(spark, new_run_folder(spark, "days"))
+    day = F.to_date("observed_at")
+    first, second = [r[0] for r in observations.select(day.alias("d")).distinct().orderBy("d").limit(2).collect()]
+    process = st._report_batch(sink)
+    process(st.first_sightings(observations.filter(day == F.lit(first))), 0)
+    later = observations.filter(day == F.lit(second))
+    held = st._held_on(sink, "cells", st.CELL_DDL, "fecha", later.select(day.alias("fecha")))
+    assert held.count() == 0 and sink.read("cells", st.CELL_DDL, "fecha DATE").count() > 0
