@@ -4,6 +4,8 @@ The text is scanned as it stands. Then every URL-encoded, Unicode-escaped,
 base64 or compressed piece in it is decoded in place, the decoded layer is
 scanned again, and so on until nothing more decodes or a layer comes back.
 Base64 that is broken into lines of equal width is decoded as one piece.
+Large compressed pieces are unpacked and scanned part by part, whatever their size;
+the first secret of each kind in them takes their place in the next layer.
 Each character of a layer remembers which part of the original text it came
 from, so a secret found in any layer is reported where it stands in the text.
 """
@@ -17,7 +19,8 @@ import html
 import lzma
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import Any
 from urllib.parse import unquote_to_bytes
 
@@ -38,7 +41,7 @@ VALUE_CHARS, ACCESS_CHARS = 8, 16
 _NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 
 ESCAPES = re.compile(
-    r"(?P<url>(?:%[0-9A-Fa-f]{2})+)"
+    r"(?P<url>(?:%(?:25)*[0-9A-Fa-f]{2})+)"
     r"|(?P<unicode>(?:\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2})+)"
     r"|(?P<entity>(?:&\#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});)+)"
     r"|(?P<base64>[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2})")
@@ -47,11 +50,14 @@ _LEAST_BASE64 = 16
 _MAY_DECODE = re.compile(r"%[0-9A-Fa-f]{2}|\\[uUx][0-9A-Fa-f]{2}|&\#|[A-Za-z0-9+/_-]{16}")
 _CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f]")
 
-# A compressed piece that would unpack to more than this stays packed, so that
-# a few bytes cannot fill a machine's memory.
-MAX_UNPACKED_BYTES = 64 << 20
+# An escape that was escaped again, however often.
+_ESCAPED_AGAIN = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
+_JOINT = re.compile(r"[_/-]")
+
 # Packed bytes are unpacked so many at a time, which yields a few MB at most.
 _STEP = 256
+# Unpacked bytes that are scanned at a time, and how many of them the next part repeats.
+_PART, _OVERLAP = 1 << 20, 1 << 16
 UNPACKERS = {
     b"\x1f\x8b": lambda: zlib.decompressobj(31),
     b"\x78": zlib.decompressobj,
@@ -59,6 +65,7 @@ UNPACKERS = {
     b"\xfd7zXZ\x00": lzma.LZMADecompressor,
     b"\x28\xb5\x2f\xfd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
+_BROKEN = (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError)
 
 Span = tuple[int, int, int]  # start, index in KINDS, end
 
@@ -75,49 +82,88 @@ def find_secrets(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _unpacked(unpacker: Any, data: bytes) -> Iterator[tuple[bytes, int]]:
-    """(next unpacked bytes, packed bytes used so far) up to the end of the stream."""
-    for at in range(0, len(data), _STEP):
-        step = data[at:at + _STEP]
-        out = unpacker.decompress(step)
-        yield out, at + len(step) - len(unpacker.unused_data)
-        if unpacker.eof:
-            return
+def _opener(data: bytes) -> Callable[[], Any] | None:
+    return next((opened for magic, opened in UNPACKERS.items() if data.startswith(magic)), None)
+
+
+def _unpacked(packed: Iterable[bytes], used: list[int]) -> Iterator[bytes]:
+    """What one or several compressed streams after each other hold; ``used`` adds up
+    the packed bytes they take."""
+    unpacker = None
+    for data in packed:
+        at = 0
+        while at < len(data):
+            if unpacker is None:
+                if (opened := _opener(data[at:at + 8])) is None:
+                    return
+                unpacker = opened()
+            step = data[at:at + _STEP]
+            out = unpacker.decompress(step)
+            taken = len(step) - len(unpacker.unused_data)
+            at, used[0] = at + taken, used[0] + taken
+            yield out
+            if unpacker.eof:
+                unpacker = None
+
+
+def _opened(parts: Iterator[bytes], starts: set[bytes]) -> Iterator[bytes]:
+    """Bytes unpacked as often as they are packed; a stream that holds itself ends."""
+    first = b""
+    while len(first) < 12 and (more := next(parts, None)) is not None:
+        first += more
+    if len(first) >= 12 and first[:1] != b"\x78" and _opener(first) and first[:64] not in starts:
+        yield from _opened(_unpacked(chain([first], parts), [0]), starts | {first[:64]})
+    else:
+        yield first
+        yield from parts
+
+
+def _inside(data: bytes) -> tuple[str | None, int]:
+    """What compressed data says, and how many bytes of it were compressed; None if it
+    isn't really. Of more than one part, the first secret of each kind stands for all."""
+    found: dict[int, str] = {}
+    waiting, used, whole, failed = bytearray(), [0], True, False
+
+    def scan_part() -> None:
+        text = waiting.decode("utf-8", "replace")
+        for start, kind, end in scan(text)[1]:
+            found.setdefault(kind, text[start:end])
+
+    try:
+        for out in _opened(_unpacked([data], used), {data[:64]}):
+            waiting += out
+            if len(waiting) >= _PART:
+                scan_part()
+                whole = False
+                del waiting[:-_OVERLAP]
+    except (*_BROKEN, RecursionError):
+        failed = True
+    if whole:
+        return None if failed or not waiting else waiting.decode("utf-8", "replace"), used[0]
+    scan_part()
+    return "\n\n".join(found.values()) or " ", len(data) if failed else used[0]
 
 
 def _as_text(data: bytes) -> tuple[str | None, int]:
-    """Readable UTF-8 text, unpacked first if it is compressed, and how many
-    bytes of ``data`` it took."""
-    used = len(data)
-    for magic, opened in UNPACKERS.items():
-        if data.startswith(magic):
-            unpacked, taken = bytearray(), used
-            try:
-                for out, taken in _unpacked(opened(), data):
-                    unpacked += out
-                    if len(unpacked) > MAX_UNPACKED_BYTES:
-                        return None, used
-            except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError):
-                break
-            used, data = taken, base64.b64encode(unpacked) if _starts_packed(unpacked) else bytes(unpacked)
-            break
+    """Readable UTF-8 text, or the secrets inside compressed data, and how many bytes
+    of ``data`` that took."""
+    if _opener(data):
+        inside, used = _inside(data)
+        if inside:
+            return inside, used
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
-        return None, used
-    return None if _CONTROL.search(text) else text, used
-
-
-def _starts_packed(data: bytes) -> bool:
-    """Compressed twice: the inner part goes to the next layer as base64."""
-    return len(data) >= 12 and any(data.startswith(magic) for magic in UNPACKERS if len(magic) > 1)
+        return None, len(data)
+    return None if _CONTROL.search(text) else text, len(data)
 
 
 def _decoded(piece: re.Match[str]) -> str | None:
     """What a piece says, or None if it isn't an encoding of readable text."""
     text = piece.group()
     if piece.lastgroup == "url":
-        return _as_text(unquote_to_bytes(text))[0]
+        once = _as_text(unquote_to_bytes(text))[0]
+        return _as_text(unquote_to_bytes(_ESCAPED_AGAIN.sub("%", text)))[0] or once if "%25" in text else once
     if piece.lastgroup == "unicode":
         try:  # surrogate pairs become one character
             return text.encode("ascii").decode("unicode_escape").encode("utf-16", "surrogatepass").decode("utf-16")
@@ -160,10 +206,21 @@ def _base64_pieces(layer: str, start: int, end: int) -> Iterator[tuple[int, int,
             continue
         for a, b in lines[at:full]:
             if b - a >= _LEAST_BASE64:
-                yield a, b, _from_base64(layer[a:b])[0]
+                yield _after_a_name(layer, a, b)
         at = full
 
 
+def _after_a_name(layer: str, start: int, end: int) -> tuple[int, int, str | None]:
+    """One line's base64, which may be joined to a name before it, as in ``key_cGFz…``."""
+    new = _from_base64(layer[start:end])[0]
+    for joint in _JOINT.finditer(layer, start, end) if not new else ():
+        a = joint.end()
+        # Few places pass the test of their first bytes, so long pieces aren't decoded again and again.
+        if end - a >= _LEAST_BASE64 and _from_base64(layer[a:a + _LEAST_BASE64])[0] and (new := _from_base64(layer[a:end])[0]):
+            return a, end, new
+    return start, end, new
+
+
 def _pieces(layer: str) -> Iterator[tuple[int, int, str | None]]:
     """(start, end, decoded) of everything in a layer that looks encoded."""
     for piece in ESCAPES.finditer(layer):
