@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.numeric import percent
-from roadlens.functions.windows import previous_place, running_totals
+from roadlens.functions.windows import previous_value, running_totals
 from roadlens.session import new_run_folder
 
 # Requests of a run that one task compares. The counts of all pairs of blocks are
@@ -76,7 +76,7 @@ def lru_hit_curve(requests: DataFrame, block: int = BLOCK) -> DataFrame:
     """
     placed = running_totals(requests.select("run", "seq", "key"), ["run"], "seq", sums={"place": F.lit(1).cast("long")})
     path = new_run_folder(requests.sparkSession, "reuse_pairs")
-    previous_place(placed, ["run", "key"], "place").filter("previous is not null").select(
+    previous_value(placed, ["run", "key"], "place", F.col("place"), "previous").filter("previous is not null").select(
         "run", "place", "previous").write.parquet(path)
     first, last = (F.floor(F.col(c) / block).cast("long") for c in ("previous", "place"))
     pairs = requests.sparkSession.read.parquet(path).withColumn("enclosed", F.lit(0).cast("long"))

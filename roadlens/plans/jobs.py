@@ -19,6 +19,7 @@ from roadlens.functions.timefmt import utc_iso
 from roadlens.operators import cache_size as cs
 from roadlens.operators import events as ev
 from roadlens.operators import feed as fd
+from roadlens.operators import history as hs
 from roadlens.operators import incidents as inc
 from roadlens.operators import ingest as ig
 from roadlens.operators import lookups as lk
@@ -149,6 +150,18 @@ def jam_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.jam_persistence(tb.observations(spark, tables_dir))
 
 
+def item_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feed item said over time, with the period each version held."""
+    return hs.item_history(tb.observations(spark, tables_dir))
+
+
+def peak_open_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most incidents open at the same moment, per district and day."""
+    stored = inc.incidents_with_seq(stored_events(spark, tables_dir)).select("ingest_seq", "id")
+    placed = conform_districts(spark, tables_dir).select("ingest_seq", "district").join(stored, "ingest_seq")
+    return hs.peak_open_incidents(placed, tb.observations(spark, tables_dir))
+
+
 def alert_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.alert_lifetimes(tb.observations(spark, tables_dir))
 
