@@ -51,7 +51,7 @@ def item_history(observations: DataFrame) -> DataFrame:
         for name, (source, value, _) in told.items()})
     states = known.select("source_id", "_t", "observed_at", F.struct(
         incident_category(F.col("type")).alias("tipo_incidente"),
-        *(F.coalesce(F.col(f"_{name}.value"), F.lit(told[name][2])).alias(name) ("subtipo", "comuna", "calle"))).alias("state"))
+        *(F.coalesce(F.col(f"_{name}.value"), F.lit(told[name][2])).alias(name) for name in ("subtipo", "comuna", "calle"))).alias("state"))
     compared = previous_value(states, ["source_id"], "_t", F.col("state"), "_before", _BUCKET_US)
     changed = F.when(F.col("state").eqNullSafe(F.col("_before")), 0).otherwise(1)
     versions = running_totals(compared, ["source_id"], "_t", {"version": changed}, bucket_width=_BUCKET_US).groupBy(
