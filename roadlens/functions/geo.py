@@ -64,3 +64,46 @@ class Grid:
         lon_cells = F.when(whole_circle, F.sequence(F.lit(0), F.lit(self.n_lon - 1))).otherwise(
             F.array_distinct(wrapped))
         return lat_cells, lon_cells
+
+
+class LinkedGrid:
+    """A grid in whose cells any two points are at most ``distance_m`` apart.
+
+    By the haversine formula this holds for cells whose sides are
+    sqrt(2) * sin(angle / 2) for the angle that ``distance_m`` spans. Each row of
+    latitude is cut into as many columns as its length needs, so cells are about
+    square everywhere and few near the poles. An even number of rows puts a row's
+    longest parallel on its edge.
+    """
+
+    def __init__(self, distance_m: float, least_m: float = 1e-6):
+        self.angle = min(max(float(distance_m), least_m) / EARTH_RADIUS_M, math.pi)
+        self.side = math.degrees(math.sqrt(2) * math.sin(self.angle / 2))
+        self.height = 90.0 / math.ceil(90.0 / self.side)
+        # Rows above and below a cell that hold points within the distance.
+        self.rows = math.ceil(math.degrees(self.angle) / self.height + 1e-9)
+
+    def _edges(self, row: Column) -> tuple[Column, Column]:
+        return row * F.lit(self.height), (row + 1) * F.lit(self.height)
+
+    def _columns(self, row: Column) -> Column:
+        low, high = (F.abs(F.cos(F.radians(lat))) for lat in self._edges(row))
+        return F.ceil(F.greatest(low, high) * F.lit(360.0 / self.side))
+
+    def row(self, lat: Column) -> Column:
+        return F.floor(lat % F.lit(360.0) / F.lit(self.height))
+
+    def column(self, row: Column, lon: Column) -> Column:
+        n = self._columns(row)
+        return F.pmod(F.floor(lon % F.lit(360.0) / F.lit(360.0) * n), n)
+
+    def columns_in_reach(self, row: Column, column: Column, other_row: Column) -> Column:
+        """Array of the columns of ``other_row`` that can hold points within the distance of a cell's."""
+        top = F.greatest(*[F.abs(lat) for lat in self._edges(row)])
+        ratio = F.lit(math.sin(self.angle)) / F.cos(F.radians(top))
+        reach = F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) / F.lit(360.0) + F.lit(1e-12)
+        n, there = self._columns(row), self._columns(other_row)
+        first, last = F.floor((column / n - reach) * there), F.floor(((column + 1) / n + reach) * there)
+        around_pole = top + F.lit(math.degrees(self.angle) + 1e-9) >= F.lit(90.0)
+        return F.when(around_pole | (last - first + 1 >= there), F.sequence(F.lit(0).cast("long"), there - 1)).otherwise(
+            F.transform(F.sequence(first, last), lambda c: F.pmod(c, there)))

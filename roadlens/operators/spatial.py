@@ -3,17 +3,19 @@
 Pairs within r metres are found with a grid equi-join: each search circle is
 expanded into the grid cells its bounding box touches, each point falls in
 one cell, and only rows meeting in a cell are compared with the exact
-great-circle distance. No query forms all pairs.
+great-circle distance. No query forms all pairs. Clusters chain grid cells
+small enough that the incidents in one are always linked.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.geo import EARTH_RADIUS_M, Grid, haversine_m
+from roadlens.functions.geo import EARTH_RADIUS_M, Grid, LinkedGrid, haversine_m
 from roadlens.functions.text import strip_unicode
 from roadlens.operators.events import STORED_EVENTS_SQL
 from roadlens.operators.incidents import INCIDENTS_SQL
@@ -100,18 +102,32 @@ def conform_districts(incidents: DataFrame, zones: DataFrame, max_km: float = 25
         F.col("_nearest.distance_m").alias("distance_m"))
 
 
-def proximity_edges(incidents: DataFrame, distance_m: float) -> DataFrame:
-    """Pairs (src < dst) of same-day incidents at most ``distance_m`` apart."""
-    left = incidents.select(F.col("ingest_seq").alias("src"), "fecha",
-                            F.col("latitud").alias("_alat"), F.col("longitud").alias("_alon"))
-    right = incidents.select(F.col("ingest_seq").alias("dst"), "fecha",
-                             F.col("latitud").alias("_blat"), F.col("longitud").alias("_blon"))
-    grid = Grid(distance_m)
-    c = _centre_cells(left, grid, "_alat", "_alon")
-    p = _point_cells(right, grid, "_blat", "_blon")
-    joined = p.join(c, ["fecha", "_clat", "_clon"], "inner").filter(F.col("src") < F.col("dst"))
-    dist = haversine_m(F.col("_alat"), F.col("_alon"), F.col("_blat"), F.col("_blon"))
-    return joined.filter(dist <= F.lit(float(distance_m))).select("src", "dst")
+def _linked_cells(incidents: DataFrame, distance_m: float) -> DataFrame:
+    """Incidents with the row and column (``_row``, ``_column``) of their ``LinkedGrid``
+    cell, null for those that no distance links: without a day or a finite place."""
+    grid = LinkedGrid(distance_m)
+    placed = (F.col("fecha").isNotNull() & (F.abs("latitud") < F.lit(math.inf)) & (F.abs("longitud") < F.lit(math.inf)))
+    return (incidents.withColumn("_row", F.when(placed, grid.row(F.col("latitud"))))
+            .withColumn("_column", F.when(placed, grid.column(F.col("_row"), F.col("longitud")))))
+
+
+def cell_links(cells: DataFrame, distance_m: float) -> DataFrame:
+    """Pairs (src, dst) of same-day cells that hold incidents at most ``distance_m`` apart.
+
+    ``cells`` has one row per day and ``LinkedGrid`` cell: its id ``cell`` and the
+    distinct ``places`` (latitud, longitud) in it. A cell meets the few cells in
+    reach once each, so the links grow with the cells, however many incidents they hold.
+    """
+    grid = LinkedGrid(distance_m)
+    # Cells above and to the right are enough: reach is mutual.
+    near = (cells.withColumn("_to_row", F.explode(F.sequence(F.col("_row"), F.col("_row") + grid.rows)))
+            .withColumn("_to_column", F.explode(grid.columns_in_reach(F.col("_row"), F.col("_column"), F.col("_to_row"))))
+            .filter((F.col("_to_row") > F.col("_row")) | (F.col("_to_column") > F.col("_column")))
+            .select("fecha", F.col("_to_row").alias("_row"), F.col("_to_column").alias("_column"),
+                    F.col("cell").alias("src"), F.col("places").alias("_places")))
+    close = F.exists("_places", lambda a: F.exists("places", lambda b: haversine_m(
+        a["latitud"], a["longitud"], b["latitud"], b["longitud"]) <= F.lit(float(distance_m))))
+    return near.join(cells, ["fecha", "_row", "_column"]).filter(close).select("src", F.col("cell").alias("dst"))
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
@@ -172,16 +188,20 @@ def incident_clusters(incidents: DataFrame, distance_m: float = 300.0, min_size:
     """Clusters of same-day incidents chained by links of at most ``distance_m``.
 
     ``incidents`` must carry a unique ``ingest_seq``. Incidents without any
-    link are clusters of one. The incidents are written once to ``work_dir``
-    so the edge search and the final statistics read the same stored rows.
+    link are clusters of one. Incidents of one ``LinkedGrid`` cell are always
+    linked, so whole cells are chained instead of single incidents. Incidents and
+    cells are written once to ``work_dir``, so all steps read the same stored rows.
     """
     if work_dir is None:
         work_dir = new_run_folder(incidents.sparkSession, "clusters")
-    found = _materialize(incidents.select("ingest_seq", "fecha", "tipo_incidente", "latitud", "longitud"),
-                         f"{work_dir}/incidents")
-    labels = connected_components(proximity_edges(found, distance_m), f"{work_dir}/components")
-    members = found.join(labels, found["ingest_seq"] == labels["v"], "left").withColumn(
-        "label", F.coalesce(F.col("label"), F.col("ingest_seq")))
+    found = _materialize(_linked_cells(incidents.select("ingest_seq", "fecha", "tipo_incidente", "latitud", "longitud"),
+                                       distance_m), f"{work_dir}/incidents")
+    key = ["fecha", "_row", "_column"]
+    cells = _materialize(found.filter(F.col("_row").isNotNull()).groupBy(*key).agg(
+        F.min("ingest_seq").alias("cell"), F.collect_set(F.struct("latitud", "longitud")).alias("places")), f"{work_dir}/cells")
+    labels = connected_components(cell_links(cells, distance_m), f"{work_dir}/components")
+    labelled = cells.join(labels, cells["cell"] == labels["v"], "left").select(*key, F.coalesce("label", "cell").alias("label"))
+    members = found.join(labelled, key, "left").withColumn("label", F.coalesce(F.col("label"), F.col("ingest_seq")))
     clusters = members.groupBy("fecha", "label").agg(
         F.min(F.struct("latitud", "longitud", "tipo_incidente")).alias("_rep"),
         F.count(F.lit(1)).alias("size"),

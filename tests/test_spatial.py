@@ -1,6 +1,8 @@
 """Spatial joins against testing every pair in Python."""
 
+import datetime
 import math
+import random
 import unicodedata
 
 import pytest
@@ -97,6 +99,45 @@ def test_clusters_equal_union_find(spark, sf, d, min_size):
     assert want and got == want
 
 
+INCIDENT = "ingest_seq long, fecha date, tipo_incidente string, latitud double, longitud double"
+
+
+@pytest.mark.parametrize("d", [0.01, 300.0, 3_000_000.0])
+def test_clusters_anywhere_on_the_sphere_equal_union_find(spark, d):
+    # Made-up incidents around the poles, the date line, the equator and a city, spread by about the distance.
+    rng, day, step = random.Random(7), datetime.date(2026, 3, 2), max(math.degrees(d / EARTH_RADIUS_M), 1e-5)
+    centres = [(90.0, 0.0), (-89.99, 50.0), (0.0, 180.0), (60.0, -180.0), (0.0, 0.0), (-33.45, -70.65)]
+    rows = []
+    for lat, lon in centres:
+        for _ in range(60):
+            y = max(-90.0, min(90.0, lat + rng.uniform(-3, 3) * step))
+            x = rng.uniform(-180, 180) if abs(lat) > 89 else (lon + rng.uniform(-5, 5) * step + 180) % 360 - 180
+            rows.append((len(rows), day + datetime.timedelta(rng.randrange(2)), rng.choice("AB"), y, x))
+    rows += [(len(rows) + k, *r[1:]) for k, r in enumerate(rows[::9])]
+    found = spark.createDataFrame(rows, INCIDENT)
+    got = {(r["fecha"], r["rep_lat"], r["rep_lon"], r["rep_tipo"], r["size"], r["categories"])
+           for r in sp.incident_clusters(found, d, 2).collect()}
+    assert got and got == _clusters_brute(found.collect(), d, 2)
+
+
+def test_unplaced_incidents_are_clusters_of_one(spark):
+    # Made-up incidents without a day or a finite place; the last two share a place off the sphere.
+    day, nan, inf = datetime.date(2026, 3, 2), math.nan, math.inf
+    rows = [(1, None, "A", 1.0, 1.0), (2, None, "A", 1.0, 1.0), (3, day, "A", nan, 1.0), (4, day, "A", nan, 1.0),
+            (5, day, "A", 1.0, inf), (6, day, "A", 1.0, inf), (7, day, "A", None, 1.0), (8, day, "A", 1.0, 1.0), (9, day, "A", 1.0, 1.0),
+            (10, day, "A", 1e300, 1.0), (11, day, "A", 1e300, 1.0)]
+    got = sorted(r["size"] for r in sp.incident_clusters(spark.createDataFrame(rows, INCIDENT), 300.0, 1).collect())
+    assert got == [1] * 7 + [2, 2]
+
+
+def test_links_of_a_crowded_place_grow_with_its_cells(spark, tmp_path):
+    # Made-up incidents: 900 within some 300 m, which would be over 300,000 pairs.
+    day = datetime.date(2026, 3, 2)
+    found = spark.createDataFrame([(30 * i + j, day, "A", -33.45 + i * 1e-4, -70.65 + j * 1e-4) for i in range(30) for j in range(30)], INCIDENT)
+    assert [r["size"] for r in sp.incident_clusters(found, work_dir=str(tmp_path / "work")).collect()] == [900]
+    assert spark.read.parquet(str(tmp_path / "work/components/edges")).count() <= 900
+
+
 def test_components_of_a_long_chain(spark):
     n = 200
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1001)], "src long, dst long")
